@@ -6,8 +6,7 @@ network's prefix": an equi-join key instead of a range condition, which Spark
 would otherwise plan as a nested loop.  Invalid text gives null; nothing here
 raises under ANSI mode.
 
-The parse is staged over a few projections (see :func:`with_ip_bits`) so that
-each projection stays small enough for whole-stage codegen.
+Only codegen-friendly expressions are used (no higher-order functions).
 """
 
 from __future__ import annotations
@@ -17,107 +16,84 @@ from pyspark.sql import functions as F
 
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 IPV4_RE = rf"^{_OCTET}(?:\.{_OCTET}){{3}}$"
-HEXTET_RE = r"^[0-9A-Fa-f]{1,4}$"
+_H = "[0-9A-Fa-f]{1,4}"
+# Eight hex groups, or fewer with exactly one '::' standing for the missing zero groups.
+IPV6_RE = (
+    rf"^(?:(?:{_H}:){{7}}{_H}|(?:{_H}:){{1,7}}:|(?:{_H}:){{1,6}}:{_H}|(?:{_H}:){{1,5}}(?::{_H}){{1,2}}"
+    rf"|(?:{_H}:){{1,4}}(?::{_H}){{1,3}}|(?:{_H}:){{1,3}}(?::{_H}){{1,4}}|(?:{_H}:){{1,2}}(?::{_H}){{1,5}}"
+    rf"|{_H}:(?::{_H}){{1,6}}|:(?:(?::{_H}){{1,7}}|:))$"
+)
 IPV6_CHARS_RE = r"^[0-9A-Fa-f:.]+$"
+_T = "__ip_"
 
 
-def _v4_bits(s: Column) -> Column:
-    return F.array_join(F.transform(F.split(s, r"\."), lambda o: F.lpad(F.conv(o, 10, 2), 8, "0")), "")
-
-
-def _hextets_bits(groups: Column) -> Column:
-    return F.array_join(F.transform(groups, lambda g: F.lpad(F.conv(g, 16, 2), 16, "0")), "")
-
-
-def with_ip_bits(df: DataFrame, ip_col: str, family_col: str = "family", bits_col: str = "bits") -> DataFrame:
-    """Add the address family (4, 6 or null) and bit string of ``ip_col``.
+def ip_bits(s: Column) -> Column:
+    """Bit string of address text: 32 characters for IPv4, 128 for IPv6, null when invalid.
 
     Valid IPv4 is dotted decimal with four parts 0-255 and no leading zeros.
     Valid IPv6 has hex groups of one to four digits, at most one '::', and may
     end in dotted IPv4.  Ports, zones, spaces and other text are invalid.
+
+    Each subexpression is referenced at most twice, so the expression stays
+    small even when the optimizer inlines it into pushed-down predicates.
     """
-    s = F.col(ip_col)
-    t = "__ip_"
-    is_v4 = s.rlike(IPV4_RE)
-    v6_shape = s.rlike(IPV6_CHARS_RE) & (F.instr(s, ":") > 0)
-    tail_v4 = F.regexp_extract(s, r"([^:]*)$", 1)
-    before_tail = F.substring(s, F.lit(1), F.length(s) - F.length(tail_v4))
-    df = df.withColumns({
-        t + "v4": is_v4,
-        t + "v6": v6_shape & ~is_v4,
-        t + "tail": F.when(v6_shape & (F.instr(s, ".") > 0), tail_v4),
-        t + "before": F.when(v6_shape & (F.instr(s, ".") > 0), before_tail),
-    })
-    tail = F.col(t + "tail")
-    before = F.col(t + "before")
-    octets = F.split(tail, r"\.")
-
-    def pair(i: int) -> Column:
-        value = octets.getItem(i).cast("int") * 256 + octets.getItem(i + 1).cast("int")
-        return F.lower(F.hex(value))
-
-    dotted_ok = tail.rlike(IPV4_RE) & (F.instr(before, ".") == 0)
-    df = df.withColumn(
-        t + "s2",
-        F.when(~F.col(t + "v6"), F.lit(None).cast("string"))
-        .when(tail.isNull(), s)
-        .when(dotted_ok, F.concat(before, pair(0), F.lit(":"), pair(2))),
-    )
-    s2 = F.col(t + "s2")
-    head = F.substring_index(s2, "::", 1)
-    rest = F.substring_index(s2, "::", -1)
-    empty = F.array().cast("array<string>")
-    df = df.withColumns({
-        t + "dc": F.floor((F.length(s2) - F.length(F.replace(s2, F.lit("::"), F.lit("")))) / 2),
-        t + "hg": F.when(head == "", empty).otherwise(F.split(head, ":")),
-        t + "tg": F.when(rest == "", empty).otherwise(F.split(rest, ":")),
-        t + "pl": F.split(s2, ":"),
-    })
-    hg, tg, pl, dc = F.col(t + "hg"), F.col(t + "tg"), F.col(t + "pl"), F.col(t + "dc")
-    both = F.concat(hg, tg)
-    compressed_ok = ((dc == 1) & (F.instr(s2, ":::") == 0) & (F.size(hg) + F.size(tg) <= 7)
-                     & F.forall(both, lambda g: g.rlike(HEXTET_RE)))
-    plain_ok = (dc == 0) & (F.size(pl) == 8) & F.forall(pl, lambda g: g.rlike(HEXTET_RE))
-    groups = (F.when(compressed_ok, F.concat(hg, F.array_repeat(F.lit("0"), 8 - F.size(hg) - F.size(tg)), tg))
-              .when(plain_ok, pl))
-    df = df.withColumn(t + "groups", F.when(s2.isNotNull(), groups))
-    g8 = F.col(t + "groups")
-    df = df.withColumns({
-        family_col: F.when(F.col(t + "v4"), F.lit(4)).when(g8.isNotNull(), F.lit(6)).cast("int"),
-        bits_col: F.when(F.col(t + "v4"), _v4_bits(s)).when(g8.isNotNull(), _hextets_bits(g8)),
-    })
-    return df.drop(*[c for c in df.columns if c.startswith(t)])
+    v4 = F.split(s, r"\.")
+    v4_bits = F.concat(*[F.lpad(F.conv(v4.getItem(i), 10, 2), 8, "0") for i in range(4)])
+    # A trailing dotted IPv4 becomes two hex groups.
+    tail = F.regexp_extract(s, r":((?:\d{1,3}\.){3}\d{1,3})$", 1)
+    o = F.split(tail, r"\.")
+    as_hex = F.lower(F.lpad(F.hex(((o.getItem(0).cast("bigint") * 256 + o.getItem(1).cast("bigint")) * 65536)
+                                  + o.getItem(2).cast("bigint") * 256 + o.getItem(3).cast("bigint")), 8, "0"))
+    embedded = F.concat(F.regexp_replace(s, r"(?:\d{1,3}\.){3}\d{1,3}$", ""), F.substring(as_hex, 1, 4), F.lit(":"),
+                        F.substring(as_hex, 5, 4))
+    s3 = F.when(tail == "", s).when(tail.rlike(IPV4_RE), embedded)
+    valid = F.when(s3.rlike(IPV6_RE), s3)
+    missing = F.lit(8) - F.regexp_count(valid, F.lit("[0-9A-Fa-f]+"))
+    zeros = F.concat(F.lit(":"), F.repeat(F.lit("0:"), missing))
+    expanded = F.regexp_replace(F.replace(valid, F.lit("::"), zeros), r"^:|:$", "")
+    padded = F.regexp_replace(F.regexp_replace(expanded, "(^|:)", "$1000"), r"0*([0-9A-Fa-f]{4})(?=:|$)", "$1")
+    hex32 = F.replace(padded, F.lit(":"), F.lit(""))
+    v6_bits = F.concat(F.lpad(F.conv(F.substring(hex32, 1, 16), 16, 2), 64, "0"),
+                       F.lpad(F.conv(F.substring(hex32, 17, 16), 16, 2), 64, "0"))
+    return (F.when(s.rlike(IPV4_RE), v4_bits)
+            .when(s.rlike(IPV6_CHARS_RE) & (F.instr(s, ":") > 0), v6_bits))
+
+
+def with_ip_bits(df: DataFrame, ip_col: str, family_col: str = "family", bits_col: str = "bits") -> DataFrame:
+    """Add the address family (4, 6 or null) and bit string of ``ip_col``."""
+    df = df.withColumn(bits_col, ip_bits(F.col(ip_col)))
+    width = F.length(bits_col)
+    return df.withColumn(family_col, F.when(width == 32, F.lit(4)).when(width == 128, F.lit(6)).cast("int"))
 
 
 def v4_text(bits: Column) -> Column:
     """Dotted decimal text of 32 bits."""
-    return F.array_join(
-        F.transform(F.sequence(F.lit(0), F.lit(3)), lambda i: F.conv(F.substring(bits, i * 8 + 1, 8), 2, 10)), ".")
+    return F.concat_ws(".", *[F.conv(F.substring(bits, i * 8 + 1, 8), 2, 10) for i in range(4)])
 
 
-def v6_text(bits: Column) -> Column:
-    """Canonical IPv6 text of 128 bits.
+def with_address_text(df: DataFrame, family_col: str, bits_col: str, out: str) -> DataFrame:
+    """Add the canonical text of an address given as family and bits.
 
-    Lower-case groups without leading zeros; the longest run of two or more
-    zero groups (the first on ties) is written '::'.
+    IPv4 is dotted decimal.  IPv6 is lower-case groups without leading zeros,
+    with the longest run of two or more zero groups (the first on ties)
+    written '::'.
     """
-    groups = F.transform(F.sequence(F.lit(0), F.lit(7)),
-                         lambda i: F.lower(F.conv(F.substring(bits, i * 16 + 1, 16), 2, 16)))
-    framed = F.concat(F.lit(":"), F.array_join(groups, ":"), F.lit(":"))
-    plain = F.array_join(groups, ":")
-    result = plain
+    bits = F.col(bits_col)
+    groups = [F.lower(F.conv(F.substring(bits, i * 16 + 1, 16), 2, 16)) for i in range(8)]
+    df = df.withColumn(_T + "f", F.concat(F.lit(":"), F.concat_ws(":", *groups), F.lit(":")))
+    framed = F.col(_T + "f")
+    longest = F.lit(None).cast("int")
     for run in range(2, 9):
-        pattern = ":" + "0:" * run
-        pos = F.instr(framed, pattern)
-        replaced = F.concat(F.substring(framed, F.lit(1), pos - 1), F.lit("::"),
-                            F.substring(framed, pos + len(pattern), F.lit(1 << 10)))
-        trimmed_left = F.when(replaced.startswith("::"), replaced).otherwise(F.substring(replaced, 2, 1 << 10))
-        trimmed = F.when(trimmed_left.endswith("::"), trimmed_left).otherwise(
-            F.substring(trimmed_left, F.lit(1), F.length(trimmed_left) - 1))
-        # Checked from the shortest run up, so the longest run found wins.
-        result = F.when(pos > 0, trimmed).otherwise(result)
-    return result
-
-
-def address_text(family: Column, bits: Column) -> Column:
-    return F.when(family == 4, v4_text(bits)).when(family == 6, v6_text(bits))
+        longest = F.when(F.instr(framed, ":" + "0:" * run) > 0, F.lit(run)).otherwise(longest)
+    df = df.withColumn(_T + "k", longest)
+    k = F.col(_T + "k")
+    pos = F.instr(framed, F.concat(F.lit(":"), F.repeat(F.lit("0:"), k)))
+    replaced = F.concat(F.substring(framed, F.lit(1), pos - 1), F.lit("::"),
+                        F.substring(framed, pos + k * 2 + 1, F.lit(1 << 10)))
+    df = df.withColumn(_T + "r", F.when(k.isNotNull(), replaced).otherwise(framed))
+    r = F.col(_T + "r")
+    left = F.when(r.startswith("::"), F.lit(1)).otherwise(F.lit(2))
+    right_cut = F.when(r.endswith("::"), F.lit(0)).otherwise(F.lit(1))
+    v6 = F.substring(r, left, F.length(r) - left + 1 - right_cut)
+    df = df.withColumn(out, F.when(F.col(family_col) == 4, v4_text(bits)).when(F.col(family_col) == 6, v6))
+    return df.drop(_T + "f", _T + "k", _T + "r")

@@ -34,10 +34,20 @@ WINDOW_MINUTES = 5
 APPROX_RSD = 0.02
 
 
+_USED = ["doc_id", "ts", "client_ip", "host_names", "url_path", "method", "user_agent", "request_bytes",
+         "response_bytes", "response_time", "server_time", "status_code"]
+
+
 def bucket_rows(logs: DataFrame, minutes: int = WINDOW_MINUTES) -> DataFrame:
-    """Rows with a client address and at least one host, one per (row, distinct host)."""
+    """Rows with a client address and at least one host, one per (document, distinct host).
+
+    Repeated deliveries of a document are identical rows, so a ``distinct`` over
+    the columns the profile uses removes them with a hash aggregation (no sort),
+    and only those columns are shuffled.
+    """
     hosts = F.array_distinct(F.filter("host_names", lambda h: h.isNotNull()))
-    return (logs.where(F.col("client_ip").isNotNull() & (F.col("client_ip") != ""))
+    docs = logs.where(F.col("client_ip").isNotNull() & (F.col("client_ip") != "")).select(*_USED).distinct()
+    return (docs
             .select("client_ip", F.explode(hosts).alias("host_name"),
                     floor_minutes(F.col("ts"), minutes).alias("window_start"),
                     "url_path", "method", "user_agent", "request_bytes", "response_bytes", "response_time",
@@ -67,7 +77,7 @@ def _metrics(approx: bool):
 
 
 def client_profiles(logs: DataFrame, approx: bool = False, minutes: int = WINDOW_MINUTES) -> DataFrame:
-    """Profiles of flat, de-duplicated log rows."""
+    """Profiles of flat log rows; repeated deliveries of a document count once."""
     return bucket_rows(logs, minutes).groupBy(*KEY).agg(*_metrics(approx))
 
 

@@ -11,11 +11,12 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def build_session(master: str = "local[*]", app: str = "logsentry", shuffle_partitions: int = 8,
-                  extra: dict | None = None) -> SparkSession:
+                  extra: dict | None = None, driver_memory: str = "8g") -> SparkSession:
     """A session with the settings these jobs assume: UTC, AQE and no web UI."""
     builder = (
         SparkSession.builder.master(master)
         .appName(app)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
@@ -59,3 +60,32 @@ def dataset_dir(spark: SparkSession, root: str, name: str) -> str:
     """A folder under the work dir reserved for outputs derived from ``root``."""
     digest = hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:12]
     return f"{work_dir(spark)}/logsentry/{digest}/{name}"
+
+
+_shipped: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per Spark context).
+
+    Jobs that run Python on executors (pandas UDFs, ``mapInPandas``) need the
+    package there; it is zipped into the shared work folder and added with
+    ``addPyFile``, which is how Spark distributes job code.
+    """
+    import zipfile
+    from pathlib import Path
+
+    context_id = spark.sparkContext.applicationId
+    if context_id in _shipped:
+        return
+    package = Path(__file__).resolve().parent
+    target_dir = f"{work_dir(spark)}/logsentry-code".replace("file:", "")
+    os.makedirs(target_dir, exist_ok=True)
+    target = os.path.join(target_dir, f"logsentry-{context_id}.zip")
+    with zipfile.ZipFile(target, "w") as zf:
+        for path in package.rglob("*.py"):
+            zf.write(path, path.relative_to(package.parent))
+        for path in package.rglob("*.sql"):
+            zf.write(path, path.relative_to(package.parent))
+    spark.sparkContext.addPyFile(target)
+    _shipped.add(context_id)

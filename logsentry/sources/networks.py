@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logsentry.functions.ipaddr import address_text, with_ip_bits
+from logsentry.functions.ipaddr import with_address_text, with_ip_bits
 
 
 def _parsed_blocks(asn: DataFrame) -> DataFrame:
@@ -20,7 +20,10 @@ def _parsed_blocks(asn: DataFrame) -> DataFrame:
     host_bits = F.substring("__bits", F.col("prefix_len") + 1, 1 << 10)
     valid = (F.col("family").isNotNull() & F.col("prefix_len").isNotNull() & (F.col("prefix_len") <= max_len)
              & ~host_bits.contains("1"))
-    return parts.withColumn("__valid", F.coalesce(valid, F.lit(False)))
+    parsed = parts.withColumn("__valid", F.coalesce(valid, F.lit(False)))
+    # Reference data of fixed size: parse once and cut the lineage, so later
+    # filters read the parsed rows instead of inlining the parse into predicates.
+    return parsed.checkpoint(eager=True)
 
 
 def asn_ranges_with_rejects(asn: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -33,13 +36,10 @@ def asn_ranges_with_rejects(asn: DataFrame) -> tuple[DataFrame, DataFrame]:
     good = parsed.where("__valid")
     prefix = F.substring("__bits", F.lit(1), F.col("prefix_len"))
     width = F.length("__bits")
-    first_bits = F.rpad(prefix, width, "0")
-    last_bits = F.rpad(prefix, width, "1")
-    ranges = good.select(
-        "network", "asn", "org", "family", "prefix_len",
-        address_text(F.col("family"), first_bits).alias("first_address"),
-        address_text(F.col("family"), last_bits).alias("last_address"),
-    )
+    good = good.withColumns({"__first": F.rpad(prefix, width, "0"), "__last": F.rpad(prefix, width, "1")})
+    good = with_address_text(good, "family", "__first", "first_address")
+    good = with_address_text(good, "family", "__last", "last_address")
+    ranges = good.select("network", "asn", "org", "family", "prefix_len", "first_address", "last_address")
     rejects = parsed.where(~F.col("__valid")).select("network", "asn", "org")
     return ranges, rejects
 

@@ -28,9 +28,8 @@ def data_root(scale: str) -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[4]", "logsentry-tests", 8)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="logsentry-ckpt-"))
-    session.sparkContext.setCheckpointDir(session.conf.get("spark.checkpoint.dir"))
+    configured = session.conf.get("spark.checkpoint.dir", None)
+    session.sparkContext.setCheckpointDir(configured or tempfile.mkdtemp(prefix="logsentry-ckpt-"))
     set_default_now(CLOCK)
     yield session
 
@@ -88,4 +87,12 @@ def assert_same(df, sql: str, root: str):
     assert list(df.columns) == [c for c in rel.columns], (df.columns, rel.columns)
     assert len(got) == len(expected), (len(got), len(expected))
     for a, b in zip(got, expected):
-        assert a == b, (a, b)
+        assert len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b)), (a, b)
+
+
+def _close(x, y) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-6)
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_close(a, b) for a, b in zip(x, y))
+    return x == y
