@@ -67,3 +67,24 @@ def deliver(payloads: DataFrame, transport, key: bytes, attempts: int = 3) -> Da
 
 def parse_payload(text: str) -> dict:
     return json.loads(text)
+
+
+class OutboxTransport:
+    """A transport that files each request under a folder, named by its signature.
+
+    Writing the same payload twice replaces the same file, so at-least-once
+    delivery leaves one file per payload.  Useful where a receiver picks up
+    files instead of listening on a port.
+    """
+
+    def __init__(self, folder: str):
+        self.folder = folder.replace("file:", "")
+
+    def __call__(self, body: str, headers: dict) -> int:
+        import os
+        os.makedirs(self.folder, exist_ok=True)
+        path = os.path.join(self.folder, f"{headers['signature']}.json")
+        with open(path + ".tmp", "w") as fh:
+            json.dump({"headers": headers, "body": json.loads(body)}, fh)
+        os.replace(path + ".tmp", path)
+        return 200

@@ -34,3 +34,20 @@ def recon_alert_payloads(spark: SparkSession, root: str, now=None) -> DataFrame:
     records = flagged.withColumn("window_start", iso_millis(F.col("window_start")))
     order = [F.col("anomaly_score").desc(), F.col("client_ip"), F.col("host_name"), F.col("window_start")]
     return alert_payloads(records, "reconnaissance", order)
+
+
+def webhook_delivery(spark: SparkSession, root: str, now=None, transport=None, key: bytes | None = None) -> DataFrame:
+    """Send the three detectors' payloads to a webhook, signed with HMAC-SHA256, at least once.
+
+    Without a transport the requests are filed in an outbox folder below the work folder.
+    """
+    from logsentry.operators.alerts import OutboxTransport, deliver
+    from logsentry.session import dataset_dir, ship_package
+    ship_package(spark)
+    transport = transport or OutboxTransport(dataset_dir(spark, root, "webhook_outbox"))
+    key = key or b"logsentry-webhook"
+    payloads = (traversal_alert_payloads(spark, root, now).withColumn("anomaly", F.lit("directory_traversal"))
+                .unionByName(vps_alert_payloads(spark, root, now).withColumn("anomaly", F.lit("vps")))
+                .unionByName(recon_alert_payloads(spark, root, now).withColumn("anomaly", F.lit("reconnaissance"))))
+    sent = deliver(payloads.select("chunk", "payload"), transport, key)
+    return sent

@@ -114,3 +114,26 @@ def test_active_sites(spark):
                   ("https://https://i.test", "i.test")]
     crm = sorted(tuple(r) for r in active_crm_sites(pages).collect())
     assert crm == [("http://crm.d.test//console", "crm.d.test"), ("https://crm.a.test/console/", "crm.a.test/console/")]
+
+
+def test_alert_payload_chunks(spark):
+    import json
+
+    from logsentry.operators.alerts import alert_payloads, deliver
+    rows = [(i, f"h{i % 3}" if i % 4 else None) for i in range(23)]
+    df = spark.createDataFrame(rows, "n int, host string")
+    out = sorted(alert_payloads(df, "test", [F.col("n")], chunk_size=5).collect())
+    assert [r.chunk for r in out] == [0, 1, 2, 3, 4]
+    records = [rec for r in out for rec in json.loads(r.payload)["data"]]
+    assert [rec["n"] for rec in records] == list(range(23))
+    assert all("host" in rec for rec in records) and records[0]["host"] is None
+    assert all(json.loads(r.payload)["anomaly"] == "test" for r in out)
+    sent = []
+
+    def transport(body, headers):
+        sent.append(headers["signature"])
+        return 200
+
+    status = deliver(spark.createDataFrame([(r.chunk, r.payload) for r in out], "chunk int, payload string"),
+                     transport, b"k").collect()
+    assert all(s.status == 200 and len(s.signature) == 64 for s in status)
