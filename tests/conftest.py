@@ -14,8 +14,8 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-from logsentry.clock import set_default_now  # noqa: E402
-from logsentry.session import build_session  # noqa: E402
+from logsentry.clock import set_default_now
+from logsentry.session import build_session
 
 CLOCK = "2026-03-11 00:15:00"
 TABLES = ["waf_events", "raw_docs", "site_pages", "asn_networks", "ae_runs", "ae_tensors", "ae_scalers"]
