@@ -1,9 +1,11 @@
 """Directory-traversal jobs: detection, history scans and the labelled training set.
 
-Detection is one narrow stage: a time filter pushed into the Parquet scan, a
-de-duplication by document id, and native expressions for the signature and
-the window.  The training set unions five days of firewall-confirmed attacks
-with the last hour of traffic, keeping one benign row per path.
+Detection is a time filter pushed into the Parquet scan, native expressions
+for the signature and the window, and one de-duplication: copies of a document
+are identical rows, so ``distinct()`` over the projected columns removes them
+with a hash aggregation that shuffles only those columns.  The training set
+unions five days of firewall-confirmed attacks with the last hour of traffic,
+keeping one benign row per path.
 """
 
 from __future__ import annotations
@@ -48,7 +50,7 @@ def traversal_report(events: DataFrame) -> DataFrame:
         F.col("client.geo.country_iso_code").alias("country"),
         F.get(F.col("host.name"), 0).alias("host_name"),
         F.col("client.ip").alias("client_ip"),
-    ).dropDuplicates(["doc_id"])
+    ).distinct()
     return rows.withColumn("rule_flag", traversal_rule(F.col("url_path")))
 
 
@@ -72,7 +74,7 @@ def signature_matches(events: DataFrame) -> DataFrame:
         "doc_id", "ts", floor_minutes(F.col("ts"), 5).alias("window_start"),
         F.col("client.ip").alias("client_ip"), F.get(F.col("host.name"), 0).alias("host_name"),
         path.alias("url_path"), F.col("waf.log_type").alias("log_type"),
-    ).dropDuplicates(["doc_id"])
+    ).distinct()
 
 
 def traversal_signature_scan(spark: SparkSession, root: str) -> DataFrame:
@@ -81,7 +83,7 @@ def traversal_signature_scan(spark: SparkSession, root: str) -> DataFrame:
 
 def url_feature_table(spark: SparkSession, root: str) -> DataFrame:
     """The five model features of every logged request, one row per document."""
-    events = _events(spark, root).select("doc_id", F.col("url.path").alias("path")).dropDuplicates(["doc_id"])
+    events = _events(spark, root).select("doc_id", F.col("url.path").alias("path")).distinct()
     return events.select("doc_id", *[c.alias(n) for n, c in url_features(F.col("path")).items()])
 
 
@@ -89,7 +91,7 @@ def last_complete_window_events(spark: SparkSession, root: str, now=None, minute
     """Rows of the aligned window that most recently ended, with its yyyyMMdd_HHmm label."""
     start, end = last_complete_window(resolve_now(spark, now), minutes)
     rows = _events(spark, root).where(between_half_open(F.col("ts"), start, end)).select("doc_id", "ts")
-    return rows.dropDuplicates(["doc_id"]).withColumn("window_label", F.lit(start.strftime("%Y%m%d_%H%M")))
+    return rows.distinct().withColumn("window_label", F.lit(start.strftime("%Y%m%d_%H%M")))
 
 
 def _attack_rows(events: DataFrame, now) -> DataFrame:
@@ -113,11 +115,11 @@ def labelled_parts(events: DataFrame, now) -> tuple[DataFrame, DataFrame, DataFr
     """(attack rows, benign candidates, kept benign rows) of the training set, one row per document."""
     attacks = (_attack_rows(events, now)
                .select("doc_id", "ts", report_path(F.col("url")).alias("url_path"))
-               .dropDuplicates(["doc_id"]).withColumn("label", F.lit(1)))
+               .distinct().withColumn("label", F.lit(1)))
     start, end = trailing_range(now, BENIGN_MINUTES)
     candidates = (events.where((F.col("waf.log_type") == TRAFFIC_LOG_TYPE) & between_closed(F.col("ts"), start, end))
                   .select("doc_id", "ts", report_path(F.col("url")).alias("url_path"))
-                  .dropDuplicates(["doc_id"]))
+                  .distinct())
     # Earliest document per exact path; null paths form one group.
     benign = first_per_key(candidates, ["url_path"], ["ts", "doc_id"], []).withColumn("label", F.lit(0))
     return attacks, candidates, benign.select("doc_id", "ts", "url_path", "label")
