@@ -26,7 +26,7 @@ from logsentry.operators.profiles import FEATURES, KEY, PROFILE_COLUMNS, client_
 from logsentry.operators.quantiles import flag_above, percentile_by_group
 from logsentry.operators.ranking import top_k, top_k_per_group
 from logsentry.operators.sampling import exact_sample, key_text, seeded_hash, with_folds
-from logsentry.session import dataset_dir, use_utc
+from logsentry.session import dataset_dir, use_utc, work_dir
 from logsentry.sources.models import Autoencoder, latest_model_summary, load_latest, read_store, save_version, \
     tensors_frame
 from logsentry.sources.sites import active_domains
@@ -66,7 +66,15 @@ def latest_recon_model(spark: SparkSession, root: str) -> DataFrame:
 
 
 def score_profiles(profiles: DataFrame, model: Autoencoder) -> DataFrame:
-    return ae.with_anomaly_score(profiles, model.weights, model.data_min, model.data_max)
+    """Scored profiles, checkpointed to the shared work folder.
+
+    The exact percentile reads the scores several times; the checkpoint keeps
+    that from re-running the profile aggregation over the logs, and cuts the
+    lineage so a lost executor does not recompute it either.
+    """
+    work_dir(profiles.sparkSession)
+    scored = ae.with_anomaly_score(profiles, model.weights, model.data_min, model.data_max)
+    return scored.checkpoint(eager=True)
 
 
 def detection_window(now):
@@ -92,12 +100,12 @@ def run_detect_recon(spark: SparkSession, root: str, out_csv: str, now=None) ->
 
 def batch_threshold(scores: DataFrame) -> DataFrame:
     """scored, threshold and flagged of one batch of scores, as one row (null threshold when empty)."""
-    counted = scores.agg(F.count("anomaly_score").cast("bigint").alias("scored"))
+    counts = scores.agg(F.count("anomaly_score").cast("bigint").alias("scored"),
+                        F.count_if("is_anomaly").cast("bigint").alias("flagged"))
     thresholds = percentile_by_group(scores, [], "anomaly_score", QUANTILE).select("threshold")
-    flags = scores.agg(F.count_if("is_anomaly").cast("bigint").alias("flagged"))
     one = F.lit(0).alias("__one")
-    return (counted.select("*", one).join(thresholds.select("*", one), "__one", "left")
-            .join(flags.select("*", one), "__one").select("scored", "threshold", "flagged"))
+    return (counts.select("*", one).join(thresholds.select("*", one), "__one", "left")
+            .select("scored", "threshold", "flagged"))
 
 
 def recon_batch_threshold(spark: SparkSession, root: str, now=None) -> DataFrame:
