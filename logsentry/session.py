@@ -35,7 +35,7 @@ def build_session(master: str = "local[*]", app: str = "logsentry", shuffle_part
 
 def use_utc(spark: SparkSession) -> None:
     """All log times are UTC; date and text conversions follow the session zone."""
-    if spark.conf.get("spark.sql.session.timeZone", "") != "UTC":
+    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
