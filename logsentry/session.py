@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import hashlib
 import os
+import tempfile
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -68,24 +71,18 @@ _shipped: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (once per Spark context).
 
-    Jobs that run Python on executors (pandas UDFs, ``mapInPandas``) need the
-    package there; it is zipped into the shared work folder and added with
-    ``addPyFile``, which is how Spark distributes job code.
+    Jobs that run Python on executors (pandas UDFs, ``mapInArrow``) need the package
+    there.  The calling process zips it and ``addPyFile`` hands it to the executors, so
+    no folder has to be shared for it.
     """
-    import zipfile
-    from pathlib import Path
-
     context_id = spark.sparkContext.applicationId
     if context_id in _shipped:
         return
     package = Path(__file__).resolve().parent
-    target_dir = f"{work_dir(spark)}/logsentry-code".replace("file:", "")
-    os.makedirs(target_dir, exist_ok=True)
-    target = os.path.join(target_dir, f"logsentry-{context_id}.zip")
-    with zipfile.ZipFile(target, "w") as zf:
-        for path in package.rglob("*.py"):
-            zf.write(path, path.relative_to(package.parent))
-        for path in package.rglob("*.sql"):
-            zf.write(path, path.relative_to(package.parent))
-    spark.sparkContext.addPyFile(target)
+    target = Path(tempfile.mkdtemp(prefix="logsentry-code-")) / "logsentry.zip"
+    with zipfile.ZipFile(target, "w") as archive:
+        for path in sorted(package.rglob("*")):
+            if path.suffix in (".py", ".sql"):
+                archive.write(path, path.relative_to(package.parent))
+    spark.sparkContext.addPyFile(str(target))
     _shipped.add(context_id)
