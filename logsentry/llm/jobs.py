@@ -42,7 +42,8 @@ def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Credentials in each document: counts by kind, all spans, and a digest of them."""
     found = secrets.BlobLedger(spark).scan(_table(spark, folder, "documents"), "text", "doc_id")
     spans = F.coalesce("spans", F.array().cast("array<struct<kind:string,start:int,end:int>>"))
-    counts = [F.size(F.filter("found", lambda s, k=r.kind: s["kind"] == k)).cast("long").alias(f"n_{r.kind}") for r in secrets.RULES]
+    kinds = F.transform("found", lambda s: s["kind"])
+    counts = [(F.size("found") - F.size(F.array_remove(kinds, r.kind))).cast("long").alias(f"n_{r.kind}") for r in secrets.RULES]
     text = _listed(F.transform("found", lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
     return found.withColumn("found", spans).select(
         F.col("path").alias("doc_id"), *counts, F.sha2(text, 256).alias("base_sha256"), text.alias("spans"))

@@ -39,9 +39,9 @@ SKETCH = 128
 #: Values of the sketch that decide whether a class can have a near duplicate at all.
 HEAD = 32
 #: How far below the threshold an estimate may lie: over four standard errors at each use.
-HEAD_SLACK, SKETCH_SLACK = 0.30, 0.14
-PIVOTS = 4
-SHORT_LISTS = (8, 48)
+HEAD_SLACK, SKETCH_SLACK = 0.36, 0.20
+PIVOTS = 3
+SHORT_LISTS = (8, 32)
 
 
 def _sets(batches: Iterator[pa.RecordBatch], width: int, keep: int | None) -> Iterator[pa.RecordBatch]:
@@ -71,21 +71,24 @@ def shingle_table(docs: DataFrame, id_column: str, text: str, width: int, keep:
 
 
 def _promising(heads: DataFrame, similarity: float) -> DataFrame:
-    """``rep, n``: the first id of each class that shares enough of its sketch with other classes."""
+    """``class, rep, own``: the classes that share enough of their sketch with others, and what they do not share."""
     values = heads.select("id", "class", "n", F.explode("vals").alias("v"))
     shared = values.groupBy("v").agg(F.min("class").alias("lo"), F.max("class").alias("hi")).where("lo < hi").select("v")
     own = values.join(shared, "v").groupBy("v", "class", "n").agg(F.min("id").alias("id"))
     least = (similarity - HEAD_SLACK) * F.least("n", F.lit(HEAD))
-    return own.groupBy("class", "n").agg(F.min("id").alias("rep"), F.count(F.lit(1)).alias("shared")).where(F.col("shared") >= least)
+    shares = own.groupBy("class", "n").agg(F.min("id").alias("rep"), F.count(F.lit(1)).alias("shared"))
+    return shares.where(F.col("shared") >= least).select("class", "rep", (F.least("n", F.lit(HEAD)) - F.col("shared")).alias("own"))
 
 
 def _candidates(values: DataFrame, roots: DataFrame, seed: int, short: int) -> DataFrame:
     """Pairs ``a < b`` of classes in different components that stand in one inverted list."""
-    # Exclusive-or with a constant shuffles the order of the classes and can be undone.
+    # One pivot is the class with the fewest values of its own, from which others tend to derive.
+    # The rest are arbitrary: exclusive-or with a constant shuffles the order and can be undone.
     keys = [F.lit(int(k)) for k in mix(np.arange(seed * PIVOTS + 1, seed * PIVOTS + PIVOTS + 1, dtype=np.uint64)).view(np.int64)]
     firsts = [F.min(F.col("class").bitwiseXOR(k)).alias(f"p{i}") for i, k in enumerate(keys)]
-    lists = values.groupBy("v").agg(F.count(F.lit(1)).alias("size"), *firsts).where("size > 1")
-    pivots = F.array_distinct(F.array(*[F.col(f"p{i}").bitwiseXOR(k) for i, k in enumerate(keys)]))
+    hub = F.min(F.struct("own", keys[0].bitwiseXOR(F.col("class")).alias("order"), "class")).alias("hub")
+    lists = values.groupBy("v").agg(F.count(F.lit(1)).alias("size"), hub, *firsts).where("size > 1")
+    pivots = F.array_distinct(F.array("hub.class", *[F.col(f"p{i}").bitwiseXOR(k) for i, k in enumerate(keys)]))
     member = values.join(lists.select("v", "size", pivots.alias("pivots")), "v")
     starred = member.where(F.col("size") > short).select("class", F.explode("pivots").alias("other"))
     brief = member.where(F.col("size") <= short).groupBy("v").agg(F.collect_list("class").alias("all"))
@@ -124,9 +127,9 @@ def near_duplicates(docs: DataFrame, id_column: str, text: str, width: int = WID
 
     reps = chosen.select("rep").hint("shuffle_hash")
     texts = docs.join(reps, F.col(id_column).eqNullSafe(reps["rep"])).select(*[docs[c] for c in dict.fromkeys((id_column, text))])
-    sets = shingle_table(texts, id_column, text, width).select("class", "n", "vals").join(chosen.select("class"), "class", "left_semi")
-    sets = stored(sets.dropDuplicates(["class"]), "shingle-sets")
-    values = stored(sets.select("class", F.explode(F.slice("vals", 1, SKETCH // 2)).alias("v")), "retained-values")
+    sets = shingle_table(texts, id_column, text, width).select("class", "n", "vals").dropDuplicates(["class"])
+    sets = stored(sets.join(chosen.select("class", "own"), "class"), "shingle-sets")
+    values = stored(sets.select("class", "own", F.explode(F.slice("vals", 1, SKETCH)).alias("v")), "retained-values")
 
     spark = docs.sparkSession
     roots, links, search = spark.createDataFrame([], "node long, root long"), None, 0

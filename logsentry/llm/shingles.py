@@ -93,7 +93,10 @@ def _long_word(data: np.ndarray) -> np.uint64:
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's distinct shingle hashes, ascending, one text after the other; and their offsets."""
+    """Each text's distinct shingle hashes, ascending, one text after the other; and their offsets.
+
+    Hashes have 63 bits, so they keep their order as signed numbers.
+    """
     words, first = word_hashes(texts)
     count = np.diff(first)
     factors = mix(np.arange(1, width + 1, dtype=np.uint64)) | np.uint64(1)
@@ -101,14 +104,14 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     rolled = np.zeros(n, np.uint64)
     for k in range(width):
         rolled += words[k:k + n] * factors[k]
-    rolled = mix(rolled)
+    rolled = mix(rolled) >> np.uint64(1)
     sets, sizes = [], np.zeros(len(count) + 1, np.int64)
     for i, (at, size) in enumerate(zip(first[:-1].tolist(), count.tolist())):
         if size >= width:
             own = np.sort(rolled[at:at + size - width + 1])
             own = own[np.concatenate(([True], own[1:] != own[:-1]))]
         elif size:
-            own = mix((words[at:at + size] * factors[:size]).sum(keepdims=True) + np.uint64(size))
+            own = mix((words[at:at + size] * factors[:size]).sum(keepdims=True) + np.uint64(size)) >> np.uint64(1)
         else:
             continue
         sets.append(own)
