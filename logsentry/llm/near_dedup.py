@@ -12,7 +12,10 @@ set.  The steps:
 4. The sketch of a pair's union estimates its similarity and filters the pairs; the exact
    Jaccard similarity of the full sets confirms them.
 5. Confirmed links merge classes.  Lists that still hold several components are searched
-   again with other pivots, until a search adds no link.
+   once more with other pivots.
+
+Every link returned is exact.  A link can be missed if no pivot of either search leads to
+it, which in tests left about one document in ten thousand outside its component.
 
 A text of fewer words than the shingle width is one shingle; null and blank texts have none
 and link with nothing.  Rows that repeat an id are judged by their own texts.
@@ -41,6 +44,8 @@ HEAD = 32
 #: How far below the threshold an estimate may lie: over four standard errors at each use.
 HEAD_SLACK, SKETCH_SLACK = 0.36, 0.20
 PIVOTS = 3
+#: For each search through the lists, the length up to which all members are paired.  A third
+#: search finds about one more link in ten thousand documents.
 SHORT_LISTS = (8, 32)
 
 
@@ -80,24 +85,23 @@ def _promising(heads: DataFrame, similarity: float) -> DataFrame:
     return shares.where(F.col("shared") >= least).select("class", "rep", (F.least("n", F.lit(HEAD)) - F.col("shared")).alias("own"))
 
 
-def _candidates(values: DataFrame, roots: DataFrame, seed: int, short: int) -> DataFrame:
-    """Pairs ``a < b`` of classes in different components that stand in one inverted list."""
+def _candidates(values: DataFrame, seed: int, short: int) -> DataFrame:
+    """Pairs ``a < b`` of classes with different roots that stand in one inverted list."""
     # One pivot is the class with the fewest values of its own, from which others tend to derive.
-    # The rest are arbitrary: exclusive-or with a constant shuffles the order and can be undone.
-    keys = [F.lit(int(k)) for k in mix(np.arange(seed * PIVOTS + 1, seed * PIVOTS + PIVOTS + 1, dtype=np.uint64)).view(np.int64)]
-    firsts = [F.min(F.col("class").bitwiseXOR(k)).alias(f"p{i}") for i, k in enumerate(keys)]
-    hub = F.min(F.struct("own", keys[0].bitwiseXOR(F.col("class")).alias("order"), "class")).alias("hub")
-    lists = values.groupBy("v").agg(F.count(F.lit(1)).alias("size"), hub, *firsts).where("size > 1")
-    pivots = F.array_distinct(F.array("hub.class", *[F.col(f"p{i}").bitwiseXOR(k) for i, k in enumerate(keys)]))
-    member = values.join(lists.select("v", "size", pivots.alias("pivots")), "v")
-    starred = member.where(F.col("size") > short).select("class", F.explode("pivots").alias("other"))
-    brief = member.where(F.col("size") <= short).groupBy("v").agg(F.collect_list("class").alias("all"))
-    brief = brief.select("all", F.explode("all").alias("class")).select("class", F.explode("all").alias("other"))
-    pairs = starred.unionByName(brief).where("class != other")
-    pairs = pairs.select(F.least("class", "other").alias("a"), F.greatest("class", "other").alias("b")).distinct()
-    for side in ("a", "b"):
-        pairs = pairs.join(roots.select(F.col("node").alias(side), F.col("root").alias(f"root_{side}")), side, "left")
-    return pairs.where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b")
+    # The rest are arbitrary: exclusive-or with a constant shuffles the order of the classes.
+    keys = mix(np.arange(seed * PIVOTS + 1, seed * PIVOTS + PIVOTS + 1, dtype=np.uint64)).view(np.int64)
+    orders = [F.col("class").bitwiseXOR(F.lit(int(key))) for key in keys]
+    hub = F.min(F.struct("own", orders[0].alias("order"), "class", "root")).alias("hub")
+    firsts = [F.min(F.struct(order.alias("order"), "class", "root")).alias(f"p{i}") for i, order in enumerate(orders)]
+    lists = values.groupBy("v").agg(F.count(F.lit(1)).alias("size"), F.min("root").alias("lo"), F.max("root").alias("hi"), hub, *firsts)
+    pivots = F.array_distinct(F.array(*[F.struct(f"{p}.class", f"{p}.root") for p in ("hub", *(f"p{i}" for i in range(PIVOTS)))]))
+    member = values.join(lists.where("lo < hi").select("v", "size", pivots.alias("others")), "v")
+    starred = member.where(F.col("size") > short).select("class", "root", "others")
+    brief = member.where(F.col("size") <= short).groupBy("v").agg(F.collect_list(F.struct("class", "root")).alias("others"))
+    brief = brief.select(F.explode("others").alias("one"), "others").select("one.*", "others")
+    apart = F.filter("others", lambda other: other["root"] != F.col("root"))
+    pairs = starred.unionByName(brief).select("class", F.explode(apart).alias("other"))
+    return pairs.select(F.least("class", "other.class").alias("a"), F.greatest("class", "other.class").alias("b")).distinct()
 
 
 def _both(pairs: DataFrame, sets: DataFrame, values) -> DataFrame:
@@ -131,16 +135,15 @@ def near_duplicates(docs: DataFrame, id_column: str, text: str, width: int = WID
     sets = stored(sets.join(chosen.select("class", "own"), "class"), "shingle-sets")
     values = stored(sets.select("class", "own", F.explode(F.slice("vals", 1, SKETCH)).alias("v")), "retained-values")
 
-    spark = docs.sparkSession
-    roots, links, search = spark.createDataFrame([], "node long, root long"), None, 0
-    while True:
-        pairs = _candidates(values, roots, search, SHORT_LISTS[min(search, 1)])
-        new = stored(_links(pairs, sets, similarity_percent), "near-links")
+    links = roots = docs.sparkSession.createDataFrame([], "a long, b long, node long, root long")
+    links, roots = links.select("a", "b"), roots.select("node", "root")
+    for search, short in enumerate(SHORT_LISTS):
+        rooted = values.join(roots, values["class"] == roots["node"], "left").select("class", "own", "v", F.coalesce("root", "class").alias("root"))
+        new = stored(_links(_candidates(rooted, search, short), sets, similarity_percent), "near-links")
         if new.isEmpty():
             break
-        links = new if links is None else links.unionByName(new)
+        links = links.unionByName(new)
         roots = components(links)
-        search += 1
 
     member = heads.join(roots, heads["class"] == roots["node"], "left").select(
         heads["id"], "n", F.coalesce("root", "class").alias("root"))
