@@ -14,8 +14,8 @@ set.  The steps:
 5. Confirmed links merge classes.  Lists that still hold several components are searched
    once more with other pivots.
 
-Every link returned is exact.  A link can be missed if no pivot of either search leads to
-it, which in tests left about one document in ten thousand outside its component.
+Every link is exact.  One can be missed if no pivot of either search leads to it; in tests that
+left fewer than one document in a thousand outside its component, even in a group of thousands.
 
 A text of fewer words than the shingle width is one shingle; null and blank texts have none
 and link with nothing.  Rows that repeat an id are judged by their own texts.
@@ -45,7 +45,7 @@ HEAD = 32
 HEAD_SLACK, SKETCH_SLACK = 0.36, 0.20
 PIVOTS = 3
 #: For each search through the lists, the length up to which all members are paired.  A third
-#: search finds about one more link in ten thousand documents.
+#: search finds next to nothing more.
 SHORT_LISTS = (8, 32)
 
 
@@ -76,13 +76,22 @@ def shingle_table(docs: DataFrame, id_column: str, text: str, width: int, keep:
 
 
 def _promising(heads: DataFrame, similarity: float) -> DataFrame:
-    """``class, rep, own``: the classes that share enough of their sketch with others, and what they do not share."""
+    """``class, rep``: the classes that share enough of their sketch with others, and an id of each."""
     values = heads.select("id", "class", "n", F.explode("vals").alias("v"))
     shared = values.groupBy("v").agg(F.min("class").alias("lo"), F.max("class").alias("hi")).where("lo < hi").select("v")
     own = values.join(shared, "v").groupBy("v", "class", "n").agg(F.min("id").alias("id"))
     least = (similarity - HEAD_SLACK) * F.least("n", F.lit(HEAD))
     shares = own.groupBy("class", "n").agg(F.min("id").alias("rep"), F.count(F.lit(1)).alias("shared"))
-    return shares.where(F.col("shared") >= least).select("class", "rep", (F.least("n", F.lit(HEAD)) - F.col("shared")).alias("own"))
+    return shares.where(F.col("shared") >= least).select("class", "rep")
+
+
+def _listed(sets: DataFrame) -> DataFrame:
+    """``class, v, own``: the retained values that classes share, and how many each class has alone."""
+    retained = sets.select("class", F.least("n", F.lit(SKETCH)).alias("size"), F.explode(F.slice("vals", 1, SKETCH)).alias("v"))
+    shared = retained.groupBy("v").agg(F.min("class").alias("lo"), F.max("class").alias("hi")).where("lo < hi").select("v")
+    listed = stored(retained.join(shared, "v"), "shared-values")
+    own = listed.groupBy("class").agg((F.first("size") - F.count(F.lit(1))).alias("own"))
+    return listed.select("class", "v").join(own, "class")
 
 
 def _candidates(values: DataFrame, seed: int, short: int) -> DataFrame:
@@ -132,8 +141,8 @@ def near_duplicates(docs: DataFrame, id_column: str, text: str, width: int = WID
     reps = chosen.select("rep").hint("shuffle_hash")
     texts = docs.join(reps, F.col(id_column).eqNullSafe(reps["rep"])).select(*[docs[c] for c in dict.fromkeys((id_column, text))])
     sets = shingle_table(texts, id_column, text, width).select("class", "n", "vals").dropDuplicates(["class"])
-    sets = stored(sets.join(chosen.select("class", "own"), "class"), "shingle-sets")
-    values = stored(sets.select("class", "own", F.explode(F.slice("vals", 1, SKETCH)).alias("v")), "retained-values")
+    sets = stored(sets.join(chosen.select("class"), "class", "left_semi"), "shingle-sets")
+    values = stored(_listed(sets), "retained-values")
 
     links = roots = docs.sparkSession.createDataFrame([], "a long, b long, node long, root long")
     links, roots = links.select("a", "b"), roots.select("node", "root")
