@@ -91,10 +91,8 @@ def on_active_sites(profiles: DataFrame, domains: DataFrame) -> DataFrame:
     """Keep buckets whose host equals an active site's domain (case-sensitive).
 
     A semi-join: a bucket appears once however many links share its domain.
-    The domain list is small (the site directory) and is broadcast.
     """
-    return profiles.join(F.broadcast(domains.select(F.col("domain").alias("host_name")).distinct()),
-                         "host_name", "left_semi").select(*profiles.columns)
+    return profiles.join(domains.select(F.col("domain").alias("host_name")).distinct(), "host_name", "left_semi").select(*profiles.columns)
 
 
 def fill_missing_metrics(profiles: DataFrame) -> DataFrame:

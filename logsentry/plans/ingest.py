@@ -61,7 +61,7 @@ def event_time(v: Column) -> Column:
 
 def parse_raw_docs(raw: DataFrame) -> DataFrame:
     """All raw rows with the parsed fields, the event time and a reject reason (null when loadable)."""
-    is_object = F.try_parse_json("body").isNotNull() & F.ltrim("body").startswith("{")
+    is_object = F.try_parse_json("body").isNotNull() & F.col("body").rlike(r"^\s*\{")
     parsed = raw.select("doc_id", "index_name", "received_at", "body", is_object.alias("__obj"),
                         F.from_json("body", RAW_BODY_SCHEMA).alias("j"))
     url = F.col("j.url")

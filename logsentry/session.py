@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", app: str = "logsentry", shuffle_partitions: int = 8,
+def build_session(master: str = "local[*]", app: str = "logsentry", shuffle_partitions: int | None = None,
                   extra: dict | None = None, driver_memory: str = "8g") -> SparkSession:
     """A session with the settings these jobs assume: UTC, AQE and no web UI."""
     builder = (
@@ -21,7 +21,6 @@ def build_session(master: str = "local[*]", app: str = "logsentry", shuffle_part
         .appName(app)
         .config("spark.driver.memory", driver_memory)
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -29,6 +28,8 @@ def build_session(master: str = "local[*]", app: str = "logsentry", shuffle_part
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()

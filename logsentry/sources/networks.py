@@ -19,6 +19,7 @@ def _parsed_blocks(asn: DataFrame) -> DataFrame:
     parts = parts.withColumn("prefix_len", prefix_len)
     host_bits = F.substring("__bits", F.col("prefix_len") + 1, 1 << 10)
     valid = (F.col("family").isNotNull() & F.col("prefix_len").isNotNull() & (F.col("prefix_len") <= max_len)
+             & (F.size(F.split("network", "/")) == 2)
              & ~host_bits.contains("1"))
     parsed = parts.withColumn("__valid", F.coalesce(valid, F.lit(False)))
     # Reference data of fixed size: parse once and cut the lineage, so later

@@ -73,7 +73,7 @@ def active_site_links(pages: DataFrame, label: str) -> DataFrame:
 
     button = F.get(F.filter(buttons, matches), 0)
     onclick = decode_entities(_attribute(opening(button), "onclick"))
-    after = F.substring(onclick, F.instr(onclick, OPEN_CALL) + len(OPEN_CALL), 1 << 20)
+    after = F.substring(onclick, F.instr(onclick, OPEN_CALL) + len(OPEN_CALL), F.length(onclick))
     link = F.substring_index(after, CLOSE_CALL, 1)
     active = has_icon & has_span & (span_text == "1")
     found = rows.select(F.when(active & button.isNotNull() & (F.instr(onclick, OPEN_CALL) > 0), link).alias("link"))
