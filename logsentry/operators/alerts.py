@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import hmac
-import json
+import time
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -23,6 +23,10 @@ CHUNK_SIZE = 500
 JSON_OPTIONS = {"ignoreNullFields": "false"}
 
 
+class DeliveryError(RuntimeError):
+    """A payload that the receiver kept refusing."""
+
+
 def alert_payloads(records: DataFrame, kind: str, order: list[Column], chunk_size: int = CHUNK_SIZE) -> DataFrame:
     """One row per chunk: ``chunk`` (from 0) and ``payload`` (JSON text)."""
     fields = records.columns
@@ -40,51 +44,37 @@ def signature(payload: str, key: bytes) -> str:
     return hmac.new(key, payload.encode(), hashlib.sha256).hexdigest()
 
 
-def deliver(payloads: DataFrame, transport, key: bytes, attempts: int = 3) -> DataFrame:
-    """Send every payload with a ``signature`` header; one status row per chunk.
+def deliver(payloads: DataFrame, transport, key: bytes, attempts: int = 5, pause: float = 1.0) -> DataFrame:
+    """Send every payload with a ``signature`` header; one status row per payload.
 
-    ``transport(body, headers) -> status`` is called on the executors, one call
-    per chunk.  Failed calls are retried; a lost task is rerun by Spark, so
-    delivery is at least once and receivers should de-duplicate by signature.
+    ``transport(body, headers) -> status`` is called on the executors.  A call that fails or is
+    not answered with 2xx is repeated after a pause that doubles each time.  A payload that is
+    still refused after ``attempts`` calls raises ``DeliveryError``: Spark reruns the task, and
+    in the end the job fails instead of losing the alert.  Delivery is thus at least once, and
+    receivers should de-duplicate by signature.  Other columns are kept.
     """
+    if not key:
+        raise ValueError("a signing key is needed")
+    kept = [f for f in payloads.schema.fields if f.name != "payload"]
+
+    def post(body: str) -> tuple[int, int, str]:
+        headers = {"Content-Type": "application/json", "signature": signature(body, key)}
+        status = None
+        for tried in range(attempts):
+            if tried:
+                time.sleep(pause * 2 ** (tried - 1))
+            try:
+                status = int(transport(body, headers))
+            except OSError:
+                status = None
+            if status is not None and 200 <= status < 300:
+                return status, tried + 1, headers["signature"]
+        raise DeliveryError(f"payload {headers['signature']} refused {attempts} times, last status {status}")
+
     def send(batches):
         for pdf in batches:
-            out = []
-            for chunk, body in zip(pdf["chunk"], pdf["payload"]):
-                headers = {"Content-Type": "application/json", "signature": signature(body, key)}
-                status, tries = None, 0
-                while tries < attempts and (status is None or status >= 500):
-                    tries += 1
-                    try:
-                        status = int(transport(body, headers))
-                    except OSError:
-                        status = None
-                out.append((int(chunk), status if status is not None else -1, tries, headers["signature"]))
-            yield pd.DataFrame(out, columns=["chunk", "status", "attempts", "signature"])
-
-    return payloads.mapInPandas(send, "chunk int, status int, attempts int, signature string")
-
-
-def parse_payload(text: str) -> dict:
-    return json.loads(text)
-
-
-class OutboxTransport:
-    """A transport that files each request under a folder, named by its signature.
-
-    Writing the same payload twice replaces the same file, so at-least-once
-    delivery leaves one file per payload.  Useful where a receiver picks up
-    files instead of listening on a port.
-    """
+            sent = pd.DataFrame([post(body) for body in pdf["payload"]], columns=["status", "attempts", "signature"])
+            yield pd.concat([pdf[[f.name for f in kept]].reset_index(drop=True), sent], axis=1)
 
-    def __init__(self, folder: str):
-        self.folder = folder.replace("file:", "")
-
-    def __call__(self, body: str, headers: dict) -> int:
-        import os
-        os.makedirs(self.folder, exist_ok=True)
-        path = os.path.join(self.folder, f"{headers['signature']}.json")
-        with open(path + ".tmp", "w") as fh:
-            json.dump({"headers": headers, "body": json.loads(body)}, fh)
-        os.replace(path + ".tmp", path)
-        return 200
+    schema = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in kept)
+    return payloads.mapInPandas(send, schema + "status int, attempts int, signature string")

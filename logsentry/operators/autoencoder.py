@@ -1,4 +1,4 @@
-"""The reconnaissance autoencoder: scoring as column arithmetic, training on partitions.
+"""The reconnaissance autoencoder: scoring in Arrow batches, training on partitions.
 
 Scoring.  The network is 9 -> 2ld -> ld -> 2ld -> 9 with ReLU after the first
 three layers.  The forward pass is a vectorised numpy matrix product per Arrow
@@ -30,7 +30,6 @@ from logsentry.sources.models import layer_shapes
 BATCH = 64
 EPOCHS = 20
 BETA1, BETA2, EPS = 0.9, 0.999, 1e-8
-ROWS_PER_PARTITION = 50_000
 
 
 # ---------------------------------------------------------------- scoring
@@ -69,6 +68,22 @@ def with_anomaly_score(df: DataFrame, weights: list[np.ndarray], data_min, data_
     return df.withColumn(score_col, score(*[F.col(c).cast("double") for c in FEATURES]))
 
 
+def with_reconstruction(df: DataFrame, weights: list[np.ndarray], data_min, data_max,
+                        column: str = "reconstruction") -> DataFrame:
+    """Add the network's output for the nine scaled features, in feature order."""
+    ship_package(df.sparkSession)
+    lo = np.asarray(data_min, dtype=float)
+    span = np.asarray(data_max, dtype=float) - lo
+    span = np.where(span == 0, 1.0, span)
+
+    @F.pandas_udf("array<double>")
+    def rebuild(*cols: pd.Series) -> pd.Series:
+        x = (np.column_stack([c.to_numpy(dtype=float) for c in cols]) - lo) / span
+        return pd.Series(list(forward(weights, x)[1][-1]))
+
+    return df.withColumn(column, rebuild(*[F.col(c).cast("double") for c in FEATURES]))
+
+
 # ---------------------------------------------------------------- numpy network
 
 def init_weights(ld: int, rng: np.random.Generator) -> list[np.ndarray]:
@@ -249,7 +264,3 @@ def held_out_errors(data: DataFrame, feature_cols: list[str], specs: list[ModelS
            .groupBy("model_id").agg((F.sum("sse") / F.sum("cells")).alias("mse")).collect())
     bc.unpersist()
     return {r.model_id: r.mse for r in out}
-
-
-def training_partitions(n_rows: int) -> int:
-    return max(1, -(-n_rows // ROWS_PER_PARTITION))

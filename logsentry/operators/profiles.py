@@ -1,8 +1,8 @@
 """Five-minute behaviour profiles per client address and host.
 
 A log row joins one bucket per distinct host name it was addressed to, keyed by
-``(client_ip, host_name, window_start)``.  The nine metrics are computed in a
-single ``groupBy().agg()``:
+``(client_ip, host_name, window_start)``.  The nine metrics come from two
+aggregations over the same key, joined where they lie:
 
 * exact distinct counts of paths, methods and user agents.  Spark rewrites
   several distinct aggregates into an ``Expand`` whose first aggregation is
@@ -12,8 +12,8 @@ single ``groupBy().agg()``:
 * the share of rows with status >= 400, null statuses counted in the divisor;
 * the row count.
 
-The approximate variant swaps the distinct counts for HyperLogLog++ sketches,
-which avoids the ``Expand`` and its extra shuffle.
+The approximate variant swaps the distinct counts for HyperLogLog++ sketches:
+there is no ``Expand``, and no path or user agent is shuffled at all.
 """
 
 from __future__ import annotations
@@ -34,51 +34,55 @@ WINDOW_MINUTES = 5
 APPROX_RSD = 0.02
 
 
-_USED = ["doc_id", "ts", "client_ip", "host_names", "url_path", "method", "user_agent", "request_bytes",
-         "response_bytes", "response_time", "server_time", "status_code"]
+_NUMBERS = ["request_bytes", "response_bytes", "response_time", "server_time", "status_code"]
+_TEXTS = ["url_path", "method", "user_agent"]
 
 
-def bucket_rows(logs: DataFrame, minutes: int = WINDOW_MINUTES) -> DataFrame:
-    """Rows with a client address and at least one host, one per (document, distinct host).
+def bucket_rows(logs: DataFrame, minutes: int = WINDOW_MINUTES, domains: DataFrame | None = None) -> DataFrame:
+    """Rows with a client address, one per delivery and distinct host, keyed by their bucket.
 
-    Repeated deliveries of a document are identical rows, so a ``distinct`` over
-    the columns the profile uses removes them with a hash aggregation (no sort),
-    and only those columns are shuffled.
+    With ``domains``, only hosts that equal one of them (case-sensitively) are kept: a
+    semi-join before any aggregation, so other sites' rows are never shuffled.
     """
     hosts = F.array_distinct(F.filter("host_names", lambda h: h.isNotNull()))
-    docs = logs.where(F.col("client_ip").isNotNull() & (F.col("client_ip") != "")).select(*_USED).distinct()
-    return (docs
-            .select("client_ip", F.explode(hosts).alias("host_name"),
-                    floor_minutes(F.col("ts"), minutes).alias("window_start"),
-                    "url_path", "method", "user_agent", "request_bytes", "response_bytes", "response_time",
-                    "server_time", "status_code"))
+    rows = (logs.where(F.col("client_ip").isNotNull() & (F.col("client_ip") != ""))
+            .select("doc_id", "client_ip", F.explode(hosts).alias("host_name"),
+                    floor_minutes(F.col("ts"), minutes).alias("window_start"), *_TEXTS, *_NUMBERS))
+    return rows if domains is None else on_active_sites(rows, domains)
+
+
+def on_active_sites(rows: DataFrame, domains: DataFrame) -> DataFrame:
+    """The rows whose ``host_name`` equals an active site's domain, each once however many links share it."""
+    return rows.join(domains.select(F.col("domain").alias("host_name")), "host_name", "left_semi").select(*rows.columns)
 
 
 def _mean_or_zero(col: str):
     return F.coalesce(F.avg(col), F.lit(0.0)).cast("double")
 
 
-def _metrics(approx: bool):
-    if approx:
-        distinct = [F.approx_count_distinct(c, APPROX_RSD) for c in ("url_path", "method", "user_agent")]
-    else:
-        distinct = [F.count_distinct(c) for c in ("url_path", "method", "user_agent")]
-    return [
-        distinct[0].cast("bigint").alias("distinct_urls"),
-        distinct[1].cast("bigint").alias("methods_variety"),
-        distinct[2].cast("bigint").alias("unique_user_agents"),
+def _estimate(col: str):
+    """A sketched distinct count that is 0 only where the column has no value."""
+    return F.when(F.count(col) > 0, F.greatest(F.approx_count_distinct(col, APPROX_RSD), F.lit(1))).otherwise(0)
+
+
+def client_profiles(logs: DataFrame, approx: bool = False, minutes: int = WINDOW_MINUTES,
+                    domains: DataFrame | None = None) -> DataFrame:
+    """Profiles of flat log rows; repeated deliveries of a document count once.
+
+    Copies of a document cannot change a distinct count, so only the numbers are
+    de-duplicated, and paths and user agents stay out of that shuffle.
+    """
+    rows = bucket_rows(logs, minutes, domains)
+    count = _estimate if approx else F.count_distinct
+    variety = rows.groupBy(*KEY).agg(*[count(text).cast("bigint").alias(name) for text, name in zip(_TEXTS, FEATURES)])
+    numbers = rows.select("doc_id", *KEY, *_NUMBERS).distinct().groupBy(*KEY).agg(
         _mean_or_zero("request_bytes").alias("bytes_avg_request"),
         _mean_or_zero("response_bytes").alias("bytes_avg_response"),
         _mean_or_zero("response_time").alias("avg_response_time"),
         _mean_or_zero("server_time").alias("avg_server_time"),
         (F.count_if(F.col("status_code") >= 400) / F.count(F.lit(1))).cast("double").alias("error_ratio"),
-        F.count(F.lit(1)).cast("bigint").alias("total_requests"),
-    ]
-
-
-def client_profiles(logs: DataFrame, approx: bool = False, minutes: int = WINDOW_MINUTES) -> DataFrame:
-    """Profiles of flat log rows; repeated deliveries of a document count once."""
-    return bucket_rows(logs, minutes).groupBy(*KEY).agg(*_metrics(approx))
+        F.count(F.lit(1)).cast("bigint").alias("total_requests"))
+    return variety.join(numbers, KEY).select(*PROFILE_COLUMNS)
 
 
 def url_fanout(logs: DataFrame, minutes: int = WINDOW_MINUTES) -> DataFrame:
@@ -87,13 +91,5 @@ def url_fanout(logs: DataFrame, minutes: int = WINDOW_MINUTES) -> DataFrame:
             .agg(F.count_distinct("url_path").cast("bigint").alias("distinct_urls")))
 
 
-def on_active_sites(profiles: DataFrame, domains: DataFrame) -> DataFrame:
-    """Keep buckets whose host equals an active site's domain (case-sensitive).
-
-    A semi-join: a bucket appears once however many links share its domain.
-    """
-    return profiles.join(domains.select(F.col("domain").alias("host_name")).distinct(), "host_name", "left_semi").select(*profiles.columns)
-
-
 def fill_missing_metrics(profiles: DataFrame) -> DataFrame:
     return profiles.fillna(0, subset=FEATURES[:3] + FEATURES[8:]).fillna(0.0, subset=FEATURES[3:8])

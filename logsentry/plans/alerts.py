@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsentry.functions.timewin import iso_millis
-from logsentry.operators.alerts import alert_payloads
+from logsentry.operators.alerts import alert_payloads, deliver
 from logsentry.plans import recon, traversal, vps
+from logsentry.session import report_dir, ship_package
 
 
 def traversal_alert_payloads(spark: SparkSession, root: str, now=None) -> DataFrame:
@@ -36,18 +37,26 @@ def recon_alert_payloads(spark: SparkSession, root: str, now=None) -> DataFrame:
     return alert_payloads(records, "reconnaissance", order)
 
 
+def queue_alerts(spark: SparkSession, root: str, now=None) -> DataFrame:
+    """The three detectors' payloads, filed in a new outbox table before anything is sent."""
+    payloads = (traversal_alert_payloads(spark, root, now).withColumn("anomaly", F.lit("directory_traversal"))
+                .unionByName(vps_alert_payloads(spark, root, now).withColumn("anomaly", F.lit("vps")))
+                .unionByName(recon_alert_payloads(spark, root, now).withColumn("anomaly", F.lit("reconnaissance"))))
+    outbox = report_dir(spark, root, "webhook_outbox")
+    payloads.select("anomaly", "chunk", "payload").write.parquet(outbox)
+    return spark.read.parquet(outbox)
+
+
 def webhook_delivery(spark: SparkSession, root: str, now=None, transport=None, key: bytes | None = None) -> DataFrame:
     """Send the three detectors' payloads to a webhook, signed with HMAC-SHA256, at least once.
 
-    Without a transport the requests are filed in an outbox folder below the work folder.
+    The payloads wait in an outbox table, so a failed delivery can be repeated from there with
+    ``deliver``.  Without a transport they stay queued, with null status and signature.
     """
-    from logsentry.operators.alerts import OutboxTransport, deliver
-    from logsentry.session import dataset_dir, ship_package
+    queued = queue_alerts(spark, root, now)
+    if transport is None:
+        return queued.select("anomaly", "chunk", F.lit(None).cast("int").alias("status"), F.lit(0).alias("attempts"),
+                             F.lit(None).cast("string").alias("signature"))
     ship_package(spark)
-    transport = transport or OutboxTransport(dataset_dir(spark, root, "webhook_outbox"))
-    key = key or b"logsentry-webhook"
-    payloads = (traversal_alert_payloads(spark, root, now).withColumn("anomaly", F.lit("directory_traversal"))
-                .unionByName(vps_alert_payloads(spark, root, now).withColumn("anomaly", F.lit("vps")))
-                .unionByName(recon_alert_payloads(spark, root, now).withColumn("anomaly", F.lit("reconnaissance"))))
-    sent = deliver(payloads.select("chunk", "payload"), transport, key)
-    return sent
+    # Kept, so that reading the statuses twice does not send the alerts twice.
+    return deliver(queued, transport, key).checkpoint()

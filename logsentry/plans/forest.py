@@ -1,10 +1,15 @@
 """Traversal random-forest jobs: fit, search, versioned training, evaluation and explanation.
 
 A training run searches the hyper-parameters on the training rows, refits the
-best setting on all of them and saves the model under a ``yyyyMMdd_HHmmss``
-version in a model store below the work folder, with its trial table.  The
-evaluation, importance, Shapley and detection jobs load the latest saved
-version; when the store holds none they run the training first.
+best setting on all of them and saves the model with its trial table under a
+``yyyyMMdd_HHmmss`` version, the time of saving, in a model store below the work
+folder.  The store's ``runs`` table gives each finished version the fingerprint of
+its labelled rows.
+
+``train_traversal_model`` trains on every call.  The search, evaluation and Shapley
+jobs reuse a version only if its labelled rows are those of their own clock and
+tables, so that no test row was trained on.  Importances and detection take the
+latest version.  A job that finds no version to use trains one.
 """
 
 from __future__ import annotations
@@ -13,19 +18,21 @@ from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsentry.clock import resolve_now, version_stamp
+from logsentry.clock import resolve_now
 from logsentry.functions.urls import FEATURES, url_features
 from logsentry.operators import forest as rf
 from logsentry.operators.metrics import classification_report, confusion_cells
 from logsentry.operators.sampling import first_k_by_hash, with_folds
 from logsentry.plans import traversal
-from logsentry.session import dataset_dir
+from logsentry.session import dataset_dir, new_version, path_exists, report_dir
 from logsentry.sources.sinks import write_csv
+from logsentry.sources.waf import read_table
 
 SEED = 42
 BACKGROUND_ROWS = 100
 TRIAL_SCHEMA = ("trial int, num_trees int, max_depth int, min_rows_per_leaf int, feature_fraction double, "
                 "mean_accuracy double, is_best boolean")
+RUN_SCHEMA = "version string, labelled_rows string"
 PREDICTION_COLUMNS = ["doc_id", "label", "prediction", "probability"]
 
 
@@ -48,44 +55,51 @@ def _store(spark: SparkSession, root: str) -> str:
     return dataset_dir(spark, root, "traversal_forest")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+def fingerprint(spark: SparkSession, root: str, now=None) -> str:
+    """Identifies the labelled rows of a clock and tables folder, whatever their order."""
+    row = traversal.traversal_labelled_set(spark, root, now).agg(
+        F.count(F.lit(1)), F.bit_xor(F.xxhash64("doc_id", "label", "url_path"))).first()
+    return f"{row[0]}:{row[1]}"
 
 
-def _versions(spark: SparkSession, store: str) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(store)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return []
-    names = [s.getPath().getName() for s in fs.listStatus(p)]
-    return sorted(n for n in names if _exists(spark, f"{store}/{n}/trials/_SUCCESS"))
-
-
-def train_and_save(spark: SparkSession, root: str, now=None, seed: int = SEED) -> str:
+def train_and_save(spark: SparkSession, root: str, now=None, seed: int = SEED, trials: int = rf.TRIALS) -> str:
     """Search, refit the best setting on all training rows, and save it as a new version."""
     now = resolve_now(spark, now)
     train, _ = training_frames(spark, root, now, seed)
-    results = rf.search(train, seed=seed)
+    results = rf.search(train, trials=trials, seed=seed)
     best_id, best, _ = rf.best_trial(results)
     model = rf.fit(train, best, seed)
-    path = f"{_store(spark, root)}/{version_stamp(now)}"
-    model.write().overwrite().save(f"{path}/model")
+    store = _store(spark, root)
+    version = new_version(spark, store + "/{}")
+    model.save(f"{store}/{version}/model")
     rows = [(t, p.num_trees, p.max_depth, p.min_rows_per_leaf, p.feature_fraction, acc, t == best_id)
             for t, p, acc in results]
-    spark.createDataFrame(rows, TRIAL_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{path}/trials")
-    return path
+    spark.createDataFrame(rows, TRIAL_SCHEMA).coalesce(1).write.parquet(f"{store}/{version}/trials")
+    # Written last: a version that lacks its row here was never finished.
+    run = [(version, fingerprint(spark, root, now))]
+    spark.createDataFrame(run, RUN_SCHEMA).coalesce(1).write.mode("append").parquet(f"{store}/runs")
+    return f"{store}/{version}"
+
+
+def _newest(spark: SparkSession, root: str, labelled_rows: str | None = None) -> str | None:
+    store = _store(spark, root)
+    if not path_exists(spark, f"{store}/runs"):
+        return None
+    runs = spark.read.schema(RUN_SCHEMA).parquet(f"{store}/runs")
+    if labelled_rows is not None:
+        runs = runs.where(F.col("labelled_rows") == labelled_rows)
+    version = runs.agg(F.max("version")).first()[0]
+    return version and f"{store}/{version}"
 
 
 def latest_run(spark: SparkSession, root: str, now=None) -> str:
     """The newest saved version of this tables folder, training one first when there is none."""
-    store = _store(spark, root)
-    versions = _versions(spark, store)
-    if not versions:
-        return train_and_save(spark, root, now)
-    return f"{store}/{versions[-1]}"
+    return _newest(spark, root) or train_and_save(spark, root, now)
+
+
+def matching_run(spark: SparkSession, root: str, now=None) -> str:
+    """The newest version trained on this clock's labelled rows, training one first when there is none."""
+    return _newest(spark, root, fingerprint(spark, root, now)) or train_and_save(spark, root, now)
 
 
 def load_model(path: str) -> RandomForestClassificationModel:
@@ -93,55 +107,71 @@ def load_model(path: str) -> RandomForestClassificationModel:
 
 
 def forest_trial_history(spark: SparkSession, root: str, now=None) -> DataFrame:
-    return spark.read.parquet(f"{latest_run(spark, root, now)}/trials").orderBy("trial")
+    """Every trial of the search over this clock's training rows, in the order tried."""
+    return spark.read.parquet(f"{matching_run(spark, root, now)}/trials").orderBy("trial")
 
 
 def traversal_forest_search(spark: SparkSession, root: str, now=None) -> DataFrame:
+    """The winning setting of the search and its cross-validated accuracy."""
     trials = forest_trial_history(spark, root, now).where("is_best")
     return trials.select("num_trees", "max_depth", "min_rows_per_leaf", "feature_fraction",
                          F.col("mean_accuracy").alias("cv_accuracy"))
 
 
-def train_traversal_model(spark: SparkSession, root: str, now=None) -> DataFrame:
-    """Test-row predictions of the latest saved (reloaded) forest."""
-    model = load_model(latest_run(spark, root, now))
+def held_out_predictions(spark: SparkSession, root: str, path: str, now=None) -> DataFrame:
+    """The saved model's verdicts on the test rows of this clock."""
     _, test = training_frames(spark, root, now)
-    return rf.predict(model, test).select(*PREDICTION_COLUMNS)
+    return rf.predict(load_model(path), test).select(*PREDICTION_COLUMNS)
+
 
+def train_traversal_model(spark: SparkSession, root: str, now=None, trials: int = rf.TRIALS) -> DataFrame:
+    """Train and save a new forest, file the run's reports, and return its test-row predictions.
 
-def run_training(spark: SparkSession, root: str, out_dir: str, now=None) -> dict[str, DataFrame]:
-    """A full training run with its outputs written under ``out_dir`` and its reports returned."""
+    The report folder gets CSV tables of the attack paths, the attack and benign rows, the
+    confusion matrix, the per-class report, feature importances, mean Shapley values and row
+    counts.
+    """
     now = resolve_now(spark, now)
-    events = spark.read.parquet(f"{root.rstrip('/')}/waf_events.parquet")
-    attacks, _, benign = traversal.labelled_parts(events, now)
-    write_csv(traversal.attack_path_list(events, now).orderBy("url_path"), f"{out_dir}/attack_paths", True)
-    write_csv(attacks, f"{out_dir}/attack_rows")
-    write_csv(benign, f"{out_dir}/benign_rows")
-    path = train_and_save(spark, root, now)
-    predictions = rf.predict(load_model(path), training_frames(spark, root, now)[1])
+    path = train_and_save(spark, root, now, trials=trials)
+    predictions = held_out_predictions(spark, root, path, now).checkpoint()
+    attacks, _, benign = traversal.labelled_parts(read_table(spark, root, "waf_events"), now)
     cells = confusion_cells(predictions)
-    return {
-        "predictions": predictions.select(*PREDICTION_COLUMNS),
-        "confusion": cells,
-        "report": classification_report(cells),
-        "importance": forest_feature_importance(spark, root, now),
-        "shapley_summary": shapley_summary(forest_shapley_values(spark, root, now)),
-        "counts": traversal.traversal_run_counts(spark, root, now),
+    reports = {
+        "attack_paths": traversal.attack_paths(spark, root, now),
+        "attack_rows": attacks,
+        "benign_rows": benign,
+        "confusion_matrix": cells,
+        "classification_report": classification_report(cells),
+        "feature_importance": importance_table(spark, path),
+        "shapley_summary": shapley_summary(explain(spark, root, path, now)),
+        "row_counts": traversal.traversal_run_counts(spark, root, now),
     }
+    folder = report_dir(spark, root, "train_traversal_model")
+    for name, table in reports.items():
+        write_csv(table, f"{folder}/{name}")
+    return predictions
 
 
 def forest_evaluation_report(spark: SparkSession, root: str, now=None) -> DataFrame:
-    return classification_report(confusion_cells(train_traversal_model(spark, root, now)))
+    """Per-class scores of the tuned forest on rows that it was not trained on."""
+    return classification_report(confusion_cells(held_out_predictions(spark, root, matching_run(spark, root, now), now)))
+
+
+def importance_table(spark: SparkSession, path: str) -> DataFrame:
+    return spark.createDataFrame(rf.importances(load_model(path)), "feature string, importance double")
 
 
 def forest_feature_importance(spark: SparkSession, root: str, now=None) -> DataFrame:
-    model = load_model(latest_run(spark, root, now))
-    return spark.createDataFrame(rf.importances(model), "feature string, importance double")
+    return importance_table(spark, latest_run(spark, root, now))
 
 
 def forest_shapley_values(spark: SparkSession, root: str, now=None, seed: int = SEED) -> DataFrame:
     """Exact Shapley values of the attack probability per distinct test vector and feature."""
-    model = load_model(latest_run(spark, root, now))
+    return explain(spark, root, matching_run(spark, root, now), now, seed)
+
+
+def explain(spark: SparkSession, root: str, path: str, now=None, seed: int = SEED) -> DataFrame:
+    model = load_model(path)
     train, test = training_frames(spark, root, now, seed)
     # At most BACKGROUND_ROWS rows reach the driver: a bounded sample chosen by the seed.
     background = [tuple(r) for r in first_k_by_hash(train, F.col("doc_id"), BACKGROUND_ROWS, seed)

@@ -14,10 +14,13 @@ adds nothing and the table is unchanged.
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta, timezone
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsentry.session import dataset_dir, use_utc
+from logsentry.functions.timewin import between_half_open
+from logsentry.session import dataset_dir, path_exists, use_utc
 from logsentry.sources.waf import FLAT_COLUMNS, flat_logs, read_table
 
 RAW_BODY_SCHEMA = (
@@ -118,31 +121,25 @@ def load_raw_docs(spark: SparkSession, raw: DataFrame, target: str, quarantine:
     merge_by_doc_id(spark, rejects, quarantine)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    """Whether a table folder with at least one committed write exists (Hadoop file system API)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath) and fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")))
-
-
 def merge_by_doc_id(spark: SparkSession, batch: DataFrame, target: str) -> None:
     """Add the batch's documents that the target lacks; one row per doc_id.
 
     Copies of a document are identical, so keeping the stored row equals
-    replacing it, and re-running a batch leaves the table unchanged.
+    replacing it, and re-running a batch leaves the table unchanged.  Rows that
+    a broken-off write left in the target count as stored.
     """
     batch = batch.dropDuplicates(["doc_id"])
-    if _exists(spark, target):
-        known = spark.read.parquet(target).select("doc_id")
+    if path_exists(spark, target):
+        known = spark.read.schema(batch.schema).parquet(target).select("doc_id")
         batch = batch.join(known, "doc_id", "left_anti")
     batch.write.mode("append").parquet(target)
 
 
 def index_batches(events: DataFrame) -> list[Column]:
-    """Batches of an export by ingest day, in stored order."""
+    """Batches of an export by ingest day, as ranges of the stored time that the scan can skip by."""
     days = [r.d for r in events.select(F.to_date("ingest_ts").alias("d")).distinct().orderBy("d").collect()]
-    return [F.to_date("ingest_ts") == F.lit(d) for d in days]
+    starts = [datetime(d.year, d.month, d.day, tzinfo=timezone.utc) for d in days]
+    return [between_half_open(F.col("ingest_ts"), start, start + timedelta(days=1)) for start in starts]
 
 
 def index_waf_events(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:

@@ -1,7 +1,7 @@
 """Reconnaissance jobs: profile selection, autoencoder scoring, training and reports.
 
 Detection aggregates five-minute client profiles, keeps those on active sites,
-scores them with the latest stored autoencoder (native column arithmetic) and
+scores them with the latest stored autoencoder and
 flags scores strictly above the batch's exact 99th percentile.  Training takes
 an exact, reproducible 10% sample of one day's profiles, fits min-max bounds on
 it, and trains every search candidate, fold model and refit in the same
@@ -17,18 +17,18 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsentry.clock import day_range, resolve_now, version_stamp
+from logsentry.clock import day_range, resolve_now
 from logsentry.functions.timewin import between_half_open, utc_date
 from logsentry.operators import autoencoder as ae
 from logsentry.operators.networks import vps_status
-from logsentry.operators.profiles import FEATURES, KEY, PROFILE_COLUMNS, client_profiles, fill_missing_metrics, \
-    on_active_sites
+from logsentry.operators.profiles import FEATURES, KEY, PROFILE_COLUMNS, client_profiles, fill_missing_metrics
 from logsentry.operators.quantiles import flag_above, percentile_by_group
 from logsentry.operators.ranking import top_k, top_k_per_group
 from logsentry.operators.sampling import exact_sample, key_text, seeded_hash, with_folds
-from logsentry.session import dataset_dir, use_utc, work_dir
+from logsentry.session import dataset_dir, new_version, report_dir, use_utc, work_dir
 from logsentry.sources.models import Autoencoder, latest_model_summary, load_latest, read_store, save_version, \
     tensors_frame
+from logsentry.sources.sinks import write_csv
 from logsentry.sources.sites import active_domains
 from logsentry.sources.waf import read_logs, read_table
 
@@ -43,6 +43,9 @@ QUANTILE = 0.99
 TOP = 10
 TRAINING_DAYS_BACK = 10
 DETECTION_MINUTES = 5
+# Partitions that train side by side and are averaged after each epoch.  The trained model depends
+# on this number, so it is a setting and does not follow the row count.
+TRAINING_PARTITIONS = 4
 SCORED_COLUMNS = PROFILE_COLUMNS + ["anomaly_score", "is_anomaly"]
 
 
@@ -55,9 +58,8 @@ def profiles_between(spark: SparkSession, root: str, start=None, end=None) -> Da
     logs = read_logs(spark, root)
     if start is not None:
         logs = logs.where(between_half_open(F.col("ts"), start, end))
-    profiles = client_profiles(logs)
     domains = active_domains(read_table(spark, root, "site_pages"))
-    return fill_missing_metrics(on_active_sites(profiles, domains)).select(*PROFILE_COLUMNS)
+    return fill_missing_metrics(client_profiles(logs, domains=domains)).select(*PROFILE_COLUMNS)
 
 
 def latest_recon_model(spark: SparkSession, root: str) -> DataFrame:
@@ -90,12 +92,11 @@ def detect_recon(spark: SparkSession, root: str, now=None) -> DataFrame:
     return flag_above(scored, [], "anomaly_score", QUANTILE).select(*SCORED_COLUMNS)
 
 
-def run_detect_recon(spark: SparkSession, root: str, out_csv: str, now=None) -> DataFrame:
-    """Detection with its outputs: every scored profile as CSV; returns the ten highest scores."""
-    scored = detect_recon(spark, root, now)
-    from logsentry.sources.sinks import write_csv
-    write_csv(scored.orderBy(F.col("anomaly_score").desc(), *KEY), out_csv)
-    return top_anomalies(scored)
+def file_scores(scored: DataFrame, folder: str) -> None:
+    """CSV reports of a scored batch: all profiles, the threshold, and the ten highest scores."""
+    write_csv(scored, f"{folder}/scored_profiles")
+    write_csv(batch_threshold(scored), f"{folder}/threshold")
+    write_csv(top_anomalies(scored), f"{folder}/top_anomalies")
 
 
 def batch_threshold(scores: DataFrame) -> DataFrame:
@@ -142,13 +143,67 @@ def recon_top_anomalies_daily(spark: SparkSession, root: str) -> DataFrame:
 
 def recon_anomalies_with_network(spark: SparkSession, root: str, now=None) -> DataFrame:
     """Flagged profiles of a detection run with the owning network and VPS status of each client."""
-    flagged = detect_recon(spark, root, now).where("is_anomaly").select(*KEY, "anomaly_score")
+    return _with_network(spark, root, detect_recon(spark, root, now).where("is_anomaly"))
+
+
+def recon_alert_history(spark: SparkSession, root: str) -> DataFrame:
+    """The flagged profiles of every window of the history, with network and VPS status."""
+    return _with_network(spark, root, recon_detect_backfill(spark, root).where("is_anomaly"))
+
+
+def _with_network(spark: SparkSession, root: str, flagged: DataFrame) -> DataFrame:
+    flagged = flagged.select(*KEY, "anomaly_score")
     status = vps_status(flagged.select("client_ip").distinct(), read_table(spark, root, "asn_networks"))
     return (flagged.join(status, "client_ip", "left")
             .select(*KEY, "anomaly_score", "network", "asn", "org", F.coalesce("is_vps", F.lit(False)).alias("is_vps"),
                     "vps_provider"))
 
 
+def recon_alert_causes(spark: SparkSession, root: str) -> DataFrame:
+    """Nine rows for each alert of the history: a metric, what the model expected, and its share of the score."""
+    _setup(spark)
+    model = load_latest(*read_store(spark, root))
+    scored = score_profiles(profiles_between(spark, root), model)
+    alerts = flag_above(scored, ["window_start"], "anomaly_score", QUANTILE).where("is_anomaly")
+    rebuilt = ae.with_reconstruction(alerts, model.weights, model.data_min, model.data_max)
+    parts = []
+    for i, (name, scaled) in enumerate(zip(FEATURES, ae.scaled_features(model.data_min, model.data_max))):
+        lo, span = float(model.data_min[i]), float(model.data_max[i] - model.data_min[i]) or 1.0
+        output = F.col("reconstruction")[i]
+        parts.append(F.struct(F.lit(name).alias("feature"), F.col(name).cast("double").alias("value"),
+                              (output * span + lo).alias("expected"), F.pow(output - scaled, 2).alias("error")))
+    causes = rebuilt.select(*KEY, F.array(*parts).alias("parts"))
+    total = F.aggregate("parts", F.lit(0.0), lambda acc, part: acc + part["error"])
+    return (causes.select(*KEY, total.alias("total"), F.inline("parts"))
+            .select(*KEY, "feature", "value", "expected", (F.col("error") / F.col("total")).alias("share")))
+
+
+def recon_model_drift(spark: SparkSession, root: str) -> DataFrame:
+    """For each day and stored model: mean and 99th-percentile score, and profiles outside the scaler's bounds."""
+    _setup(spark)
+    work_dir(spark)
+    runs, tensors, scalers = read_store(spark, root)
+    profiles = profiles_between(spark, root).withColumn("day", utc_date(F.col("window_start"))).checkpoint()
+    scored = None
+    # One pass over the profiles for each stored version.
+    for (version,) in runs.select("version").distinct().collect():
+        model = load_latest(runs.where(F.col("version") == version), tensors, scalers)
+        outside = F.lit(False)
+        for name, lo, hi in zip(FEATURES, model.data_min, model.data_max):
+            outside = outside | (F.col(name) < float(lo)) | (F.col(name) > float(hi))
+        one = ae.with_anomaly_score(profiles, model.weights, model.data_min, model.data_max).select(
+            "day", F.lit(version).alias("version"), "anomaly_score", outside.alias("outside"))
+        scored = one if scored is None else scored.unionByName(one)
+    if scored is None:
+        raise ValueError("the model store holds no version")
+    scored = scored.checkpoint()
+    keys = ["day", "version"]
+    means = scored.groupBy(*keys).agg(F.count(F.lit(1)).alias("profiles"), F.avg("anomaly_score").alias("mean_score"),
+                                      F.count_if("outside").alias("out_of_range"))
+    tails = percentile_by_group(scored, keys, "anomaly_score", QUANTILE, out="p99_score").drop("n")
+    return means.join(tails, keys).select(*keys, "profiles", "mean_score", "p99_score", "out_of_range")
+
+
 # ---------------------------------------------------------------- training
 
 def _bucket_key():
@@ -160,9 +215,11 @@ def _keyed(df: DataFrame) -> DataFrame:
 
 
 def recon_training_profiles(spark: SparkSession, root: str, now=None) -> DataFrame:
+    """One earlier day's profiles, checkpointed, since sampling and folds read them several times."""
     _setup(spark)
+    work_dir(spark)
     start, end = day_range(resolve_now(spark, now), TRAINING_DAYS_BACK)
-    return profiles_between(spark, root, start, end)
+    return profiles_between(spark, root, start, end).checkpoint()
 
 
 def training_sample(profiles: DataFrame, fraction: float = SAMPLE_FRACTION, seed: int = SEED,
@@ -195,7 +252,7 @@ class TrainingData:
     n_rows: int
 
 
-def prepare_training(sample: DataFrame, seed: int = SEED) -> TrainingData:
+def prepare_training(sample: DataFrame, seed: int = SEED, partitions: int = TRAINING_PARTITIONS) -> TrainingData:
     """Fit min-max bounds on the sample, scale it, assign folds, and checkpoint it for the epochs."""
     bounds = sample.agg(*[F.min(c).cast("double").alias(f"min_{i}") for i, c in enumerate(FEATURES)],
                         *[F.max(c).cast("double").alias(f"max_{i}") for i, c in enumerate(FEATURES)]).first()
@@ -205,7 +262,7 @@ def prepare_training(sample: DataFrame, seed: int = SEED) -> TrainingData:
     keyed = _keyed(folded)
     staged = keyed.select("*", *ae.scaled_features(lo, hi), seeded_hash(_bucket_key(), seed + 1).alias("__order"))
     n = staged.count()
-    frame = staged.drop("__ws_micros").repartition(ae.training_partitions(n), "__order").checkpoint(eager=True)
+    frame = staged.drop("__ws_micros").repartition(partitions, "__order").checkpoint(eager=True)
     return TrainingData(frame, lo, hi, n)
 
 
@@ -268,9 +325,11 @@ def train_recon(spark: SparkSession, root: str, now=None, store: str | None = No
     now = resolve_now(spark, now)
     data = prepare_training(recon_training_sample(spark, root, now))
     result = run_search(data)
-    model = Autoencoder(version_stamp(now), result.refit.ld, result.refit.lr, result.refit.weights,
+    store = store or dataset_dir(spark, root, "recon_models")
+    version = new_version(spark, store + "/ae_runs.parquet/version={}")
+    model = Autoencoder(version, result.refit.ld, result.refit.lr, result.refit.weights,
                         data.data_min, data.data_max)
-    save_version(spark, store or dataset_dir(spark, root, "recon_models"), model, now)
+    save_version(spark, store, model, now)
     scored = ae.with_anomaly_score(data.frame.select(*PROFILE_COLUMNS), model.weights, model.data_min,
                                    model.data_max)
     flagged = flag_above(scored, [], "anomaly_score", QUANTILE)
@@ -280,4 +339,7 @@ def train_recon(spark: SparkSession, root: str, now=None, store: str | None = No
 
 
 def train_recon_model(spark: SparkSession, root: str, now=None) -> DataFrame:
-    return train_recon(spark, root, now)[0]
+    """Train and save a new version; file the scored sample, its threshold and its ten highest scores."""
+    scored = train_recon(spark, root, now)[0].checkpoint()
+    file_scores(scored, report_dir(spark, root, "train_recon_model"))
+    return scored

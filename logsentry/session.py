@@ -5,11 +5,15 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 import zipfile
+from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from logsentry.clock import version_stamp
+
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
@@ -66,6 +70,26 @@ def dataset_dir(spark: SparkSession, root: str, name: str) -> str:
     return f"{work_dir(spark)}/logsentry/{digest}/{name}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system that Spark reads."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target))
+
+
+def new_version(spark: SparkSession, pattern: str) -> str:
+    """A version name ``yyyyMMdd_HHmmss``, from the present time on, whose path ``pattern.format(name)`` is free."""
+    at = datetime.now(timezone.utc)
+    while path_exists(spark, pattern.format(version_stamp(at))):
+        at += timedelta(seconds=1)
+    return version_stamp(at)
+
+
+def report_dir(spark: SparkSession, root: str, job: str) -> str:
+    """A new folder for the report files of one run of a job; earlier runs keep theirs."""
+    stamp = datetime.now(timezone.utc).strftime("%Y%m%d_%H%M%S")
+    return dataset_dir(spark, root, f"reports/{job}/{stamp}-{uuid.uuid4().hex[:8]}")
+
+
 _shipped: set[str] = set()
 
 

@@ -103,4 +103,4 @@ def save_version(spark: SparkSession, store: str, model: Autoencoder, saved_at)
         SCALERS_SCHEMA)
     for name, df in (("ae_runs", runs), ("ae_tensors", tensors_frame(spark, model.version, model.weights)),
                      ("ae_scalers", scalers)):
-        df.coalesce(1).write.mode("overwrite").parquet(f"{store}/{name}.parquet/version={model.version}")
+        df.coalesce(1).write.parquet(f"{store}/{name}.parquet/version={model.version}")

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 # Spark's CSV writer trims spaces and escapes quotes with backslashes by default;
-# these options keep hostile paths and user agents byte for byte.
+# these options keep hostile paths and user agents byte for byte.  Every field is
+# quoted, since the writer leaves a lone carriage return bare otherwise.
 CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
-    "quoteAll": "false",
+    "quoteAll": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSXXX",
@@ -18,14 +19,13 @@ CSV_OPTIONS = {
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Overwrite ``path`` with a header CSV; written even when ``df`` is empty.
+    """Write ``df`` to the new folder ``path`` as CSV with a header, also when it is empty.
 
     ``single_file`` gathers the rows in one task, so use it only for reports
     whose size is bounded (top-k tables, directory extracts).
     """
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
-
-
-def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    df.write.mode(mode).parquet(path)
+    if out.isEmpty():
+        # Without rows some plans have no partition, and so would write no header.
+        out = df.sparkSession.createDataFrame([], df.schema).coalesce(1)
+    out.write.options(**CSV_OPTIONS).csv(path)

@@ -25,6 +25,7 @@ _SPAN_RE = r"""(?is)<span\b[^>]*?\bclass\s*=\s*(["'])(?:[^"']*\s)?hidden(?:\s[^"
 _BUTTON_RE = r"(?is)<button\b[^>]*>.*?</button>"
 _TAG_RE = r"(?is)<[^>]*>"
 _WS_TRIM = r"^\s+|\s+$"
+_AMPERSAND_RE = r"&(?:amp|#0*38|#[xX]0*26);"
 
 
 def _attribute(tag: Column, name: str) -> Column:
@@ -36,13 +37,22 @@ def _attribute(tag: Column, name: str) -> Column:
     return F.when(has_double, double).when(has_single, single)
 
 
+def _character(reference: Column) -> Column:
+    """The character that a numeric reference like ``&#039;`` or ``&#x27;`` stands for."""
+    digits = F.regexp_extract(reference, r"([0-9A-Fa-f]+);", 1)
+    code = F.when(reference.rlike("^&#[xX]"), F.conv(digits, 16, 10)).otherwise(digits).cast("bigint")
+    return F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")
+
+
 def decode_entities(text: Column) -> Column:
-    """Decode the HTML character references used in attributes."""
-    out = text
-    for entity, char in [("&quot;", '"'), ("&#34;", '"'), ("&#x22;", '"'), ("&#39;", "'"), ("&#x27;", "'"),
-                         ("&apos;", "'"), ("&lt;", "<"), ("&gt;", ">"), ("&amp;", "&")]:
+    """Decode numeric character references, and the named ones used in attributes."""
+    numeric = F.array_distinct(F.regexp_extract_all(text, F.lit(r"&#(?:[0-9]{1,6}|[xX][0-9A-Fa-f]{1,5});"), 0))
+    # An ampersand comes last, so that what it yields is not decoded again.
+    numeric = F.filter(numeric, lambda ref: ~ref.rlike(_AMPERSAND_RE))
+    out = F.aggregate(numeric, text, lambda done, ref: F.replace(done, ref, _character(ref)))
+    for entity, char in [("&quot;", '"'), ("&apos;", "'"), ("&lt;", "<"), ("&gt;", ">")]:
         out = F.replace(out, F.lit(entity), F.lit(char))
-    return out
+    return F.regexp_replace(out, _AMPERSAND_RE, "&")
 
 
 def _text(fragment: Column) -> Column:
@@ -69,7 +79,7 @@ def active_site_links(pages: DataFrame, label: str) -> DataFrame:
 
     def matches(b: Column) -> Column:
         inner = F.regexp_extract(b, r"(?is)^<button\b[^>]*>(.*)</button>$", 1)
-        return (_attribute(opening(b), "class") == BUTTON_CLASS) & (F.regexp_replace(inner, _WS_TRIM, "") == label)
+        return (_attribute(opening(b), "class") == BUTTON_CLASS) & (_text(inner) == label)
 
     button = F.get(F.filter(buttons, matches), 0)
     onclick = decode_entities(_attribute(opening(button), "onclick"))

@@ -61,8 +61,3 @@ def flat_logs(events: DataFrame) -> DataFrame:
 def read_logs(spark: SparkSession, root: str) -> DataFrame:
     """The ``waf_events`` table of ``root`` as flat rows (copies not yet removed)."""
     return flat_logs(read_table(spark, root, "waf_events"))
-
-
-def one_per_document(logs: DataFrame) -> DataFrame:
-    """Drop repeated deliveries: rows with the same doc_id are identical copies."""
-    return logs.dropDuplicates(["doc_id"])
