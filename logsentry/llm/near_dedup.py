@@ -13,9 +13,12 @@ set.  The steps:
    Jaccard similarity of the full sets confirms them.
 5. Confirmed links merge classes.  Lists that still hold several components are searched
    once more with other pivots.
+6. What the pivots missed is found by comparing members of different components directly.
+   Similar sketches share so many values that they also share one of their rarest; so only
+   the lists of each class's rarest values are read, but those in full, however long.
 
-Every link is exact.  One can be missed if no pivot of either search leads to it; in tests that
-left fewer than one document in a thousand outside its component, even in a group of thousands.
+Every link is exact, and no pair is left out because of the length of its lists.  Sketches
+are samples, so a pair right at the threshold is overlooked with a tiny probability.
 
 A text of fewer words than the shingle width is one shingle; null and blank texts have none
 and link with nothing.  Rows that repeat an id are judged by their own texts.
@@ -44,9 +47,12 @@ HEAD = 32
 #: How far below the threshold an estimate may lie: over four standard errors at each use.
 HEAD_SLACK, SKETCH_SLACK = 0.36, 0.20
 PIVOTS = 3
-#: For each search through the lists, the length up to which all members are paired.  A third
-#: search finds next to nothing more.
+#: For each search by pivots, the length up to which all members of a list are paired.
 SHORT_LISTS = (8, 32)
+#: How many percent below the threshold the shared part of two sketches may lie in the last search.
+SHARED_SLACK = 25
+#: Members of a list that one task compares with the others.
+BLOCK = 1024
 
 
 def _sets(batches: Iterator[pa.RecordBatch], width: int, keep: int | None) -> Iterator[pa.RecordBatch]:
@@ -86,12 +92,12 @@ def _promising(heads: DataFrame, similarity: float) -> DataFrame:
 
 
 def _listed(sets: DataFrame) -> DataFrame:
-    """``class, v, own``: the retained values that classes share, and how many each class has alone."""
-    retained = sets.select("class", F.least("n", F.lit(SKETCH)).alias("size"), F.explode(F.slice("vals", 1, SKETCH)).alias("v"))
+    """``class, n, v, own``: the retained values that classes share, and how many each class has alone."""
+    retained = sets.select("class", "n", F.explode(F.slice("vals", 1, SKETCH)).alias("v"))
     shared = retained.groupBy("v").agg(F.min("class").alias("lo"), F.max("class").alias("hi")).where("lo < hi").select("v")
     listed = stored(retained.join(shared, "v"), "shared-values")
-    own = listed.groupBy("class").agg((F.first("size") - F.count(F.lit(1))).alias("own"))
-    return listed.select("class", "v").join(own, "class")
+    own = listed.groupBy("class").agg((F.least(F.first("n"), F.lit(SKETCH)) - F.count(F.lit(1))).alias("own"))
+    return listed.join(own, "class")
 
 
 def _candidates(values: DataFrame, seed: int, short: int) -> DataFrame:
@@ -113,6 +119,32 @@ def _candidates(values: DataFrame, seed: int, short: int) -> DataFrame:
     return pairs.select(F.least("class", "other.class").alias("a"), F.greatest("class", "other.class").alias("b")).distinct()
 
 
+def _remaining(values: DataFrame, percent: int) -> DataFrame:
+    """All pairs ``a < b`` of classes with different roots whose sketches can share enough values."""
+    # If two sketches share at least ``least`` values, then they share one of those that remain
+    # when each leaves out its ``least - 1`` most frequent.  Values of its own are the rarest.
+    size = F.least("n", F.lit(SKETCH))
+    whole = 100 * F.col("n") <= percent * SKETCH
+    least = F.ceil(size * F.when(whole, percent).otherwise(percent - SHARED_SLACK) / 100)
+    lengths = values.groupBy("v").agg(F.count(F.lit(1)).alias("length"))
+    ranked = values.withColumn("rarest", (size - least + 1 - F.col("own")).cast("int")).where("rarest > 0").join(lengths, "v")
+    ranked = ranked.groupBy("class", "root", "n", "rarest").agg(F.sort_array(F.collect_list(F.struct("length", "v"))).alias("all"))
+    rare = stored(ranked.select("class", "root", "n", F.explode(F.slice("all", F.lit(1), F.col("rarest"))["v"]).alias("v")), "rare-values")
+
+    # Of two members with different roots, one at least is outside the list's largest component.
+    groups = rare.groupBy("v", "root").agg(F.count(F.lit(1)).alias("size"))
+    lists = groups.groupBy("v").agg(F.max_by("root", F.struct("size", "root")).alias("main"), F.min("root").alias("lo"),
+                                    F.max("root").alias("hi"), F.ceil(F.sum("size") / BLOCK).cast("int").alias("blocks"))
+    member = rare.join(lists.where("lo < hi").select("v", "main", "blocks"), "v")
+    every = member.select("v", F.pmod("class", "blocks").cast("int").alias("block"), "class", "root", "n", "main")
+    outside = member.where("root != main").select(
+        "v", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
+        F.col("class").alias("other"), F.col("root").alias("other_root"), F.col("n").alias("other_n"))
+    pairs = every.join(outside, ["v", "block"]).where("root != other_root and (root = main or class < other)").where(
+        100 * F.least("n", "other_n") >= percent * F.greatest("n", "other_n"))
+    return pairs.select(F.least("class", "other").alias("a"), F.greatest("class", "other").alias("b")).distinct()
+
+
 def _both(pairs: DataFrame, sets: DataFrame, values) -> DataFrame:
     for side in ("a", "b"):
         own = sets.select(F.col("class").alias(side), F.col("n").alias(f"n_{side}"), values.alias(f"of_{side}"))
@@ -120,13 +152,13 @@ def _both(pairs: DataFrame, sets: DataFrame, values) -> DataFrame:
     return pairs
 
 
-def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _links(pairs: DataFrame, sets: DataFrame, percent: int, sketch: int = SKETCH // 2, slack: float = SKETCH_SLACK) -> DataFrame:
     """The pairs whose full sets reach the similarity."""
-    sized = _both(pairs, sets, F.slice("vals", 1, SKETCH // 2)).where(
+    sized = _both(pairs, sets, F.slice("vals", 1, sketch)).where(
         100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-    union = F.slice(F.array_sort(F.array_union("of_a", "of_b")), 1, SKETCH // 2)
+    union = F.slice(F.array_sort(F.array_union("of_a", "of_b")), 1, sketch)
     common = F.size(F.array_intersect(F.array_intersect("of_a", "of_b"), "least"))
-    likely = sized.withColumn("least", union).where(common >= (percent / 100 - SKETCH_SLACK) * F.size("least")).select("a", "b")
+    likely = sized.withColumn("least", union).where(common >= (percent / 100 - slack) * F.size("least")).select("a", "b")
     full = _both(stored(likely, "likely-pairs"), sets, F.col("vals"))
     full = full.withColumn("common", F.size(F.array_intersect("of_a", "of_b")))
     return full.where(100 * F.col("common") >= percent * (F.col("n_a") + F.col("n_b") - F.col("common"))).select("a", "b")
@@ -146,13 +178,17 @@ def near_duplicates(docs: DataFrame, id_column: str, text: str, width: int = WID
 
     links = roots = docs.sparkSession.createDataFrame([], "a long, b long, node long, root long")
     links, roots = links.select("a", "b"), roots.select("node", "root")
-    for search, short in enumerate(SHORT_LISTS):
-        rooted = values.join(roots, values["class"] == roots["node"], "left").select("class", "own", "v", F.coalesce("root", "class").alias("root"))
-        new = stored(_links(_candidates(rooted, search, short), sets, similarity_percent), "near-links")
-        if new.isEmpty():
-            break
-        links = links.unionByName(new)
-        roots = components(links)
+    for search, short in enumerate((*SHORT_LISTS, None)):
+        rooted = values.join(roots, values["class"] == roots["node"], "left").select(
+            "class", "n", "own", "v", F.coalesce("root", "class").alias("root"))
+        if short is None:
+            new = _links(_remaining(rooted, similarity_percent), sets, similarity_percent, SKETCH, SHARED_SLACK / 100)
+        else:
+            new = _links(_candidates(rooted, search, short), sets, similarity_percent)
+        new = stored(new, "near-links")
+        if not new.isEmpty():
+            links = links.unionByName(new)
+            roots = components(links)
 
     member = heads.join(roots, heads["class"] == roots["node"], "left").select(
         heads["id"], "n", F.coalesce("root", "class").alias("root"))

@@ -77,6 +77,23 @@ def test_near_duplicates_equal_brute_force(spark):
     assert {r.doc_id for r in kept.collect()} == {i for i, r in enumerate(root) if i == r}
 
 
+def test_near_duplicates_that_share_only_long_lists(spark):
+    # Each text leaves out a tenth of the same words: all are alike, few reach the threshold.
+    rng = random.Random(8)
+    pool = [f"w{i}" for i in range(200)]
+    sets = [set(rng.sample(pool, 180)) for _ in range(150)]
+    root = list(range(len(sets)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if 100 * len(a & b) >= 85 * len(a | b):
+                old, new = max(root[i], root[j]), min(root[i], root[j])
+                root = [new if r == old else r for r in root]
+    assert 20 < len(set(root)) < 130
+    docs = table(spark, [" ".join(sorted(s)) for s in sets])
+    got = {r.doc_id: r.component_id for r in near_dedup.near_duplicates(docs, "doc_id", "text", 1, 85).collect()}
+    assert got == dict(enumerate(root))
+
+
 def test_benchmark_passages(spark):
     rng = random.Random(6)
     items = [prose(rng, n) for n in (5, 15, 40, 60)] + ["too short", None]
