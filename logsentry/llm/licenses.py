@@ -4,6 +4,9 @@ Words that occur once in a stretch of text and once in the template are anchors.
 run of anchors in the same order in both is kept, and the gaps between them are aligned in the
 same way, down to gaps without anchors.  The aligned share of the template is its coverage.
 
+Words in double brackets identify the license (its name, variant and version).  A text must
+have them, unbroken, whatever else it covers; so one license is not taken for another.
+
 A template is tried around each occurrence of its rarest words; a text that covers enough of
 it must contain one of them.  A null text counts as empty.
 """
@@ -24,13 +27,15 @@ from logsentry.session import ship_package
 
 COVERAGE = 0.8
 WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
+IDENTITY = re.compile(r"(\[\[.+?\]\])", re.S)
+VERSION = re.compile(r"v?([0-9]+)(?:\.0)?")
 
 #: Notices by which texts name their license, and short licenses in full.
 TEMPLATES = {
-    "MIT-notice": "Released under the MIT License.",
-    "Apache-2.0-notice": "Licensed under the Apache License, Version 2.0.",
-    "GPL-3.0-notice": "This work is licensed under the GNU General Public License, version 3.",
-    "CC-BY-NC-4.0-notice": "Licensed under CC BY-NC 4.0.",
+    "MIT-notice": "Released under the [[MIT]] License.",
+    "Apache-2.0-notice": "Licensed under the [[Apache]] License, Version [[2.0]].",
+    "GPL-3.0-notice": "This work is licensed under the [[GNU General Public License]], version [[3]].",
+    "CC-BY-NC-4.0-notice": "Licensed under CC [[BY-NC 4.0]].",
     "MIT": (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
         "associated documentation files (the \"Software\"), to deal in the Software without restriction, including "
@@ -42,11 +47,17 @@ TEMPLATES = {
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
         "hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
     "Apache-2.0-header": (
-        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
+        "Licensed under the [[Apache]] License, Version [[2.0]] (the \"License\"); you may not use this file except in "
         "compliance with the License. You may obtain a copy of the License at"),
 }
 
 
+def plain_word(word: str) -> str:
+    """Lower case, and ``3`` for ``v3`` and ``3.0``."""
+    version = VERSION.fullmatch(word := word.lower())
+    return version[1] if version else word
+
+
 def increasing(values: list[int]) -> list[int]:
     """Indices of a longest strictly increasing subsequence."""
     tops, ends, before = [], [], []
@@ -95,33 +106,55 @@ class LicenseScanner:
 
     def __init__(self, templates: Mapping[str, str], coverage: float = COVERAGE):
         self.coverage = coverage
-        self.templates = {name: WORD.findall(text.lower()) for name, text in templates.items()}
+        self.templates: dict[str, list[str]] = {}
+        self.identity: dict[str, list[range]] = {}
+        for name, text in templates.items():
+            words, marked = self.templates.setdefault(name, []), self.identity.setdefault(name, [])
+            for part in IDENTITY.split(text):
+                start = len(words)
+                words += map(plain_word, WORD.findall(part))
+                if part.startswith("[["):
+                    marked.append(range(start, len(words)))
+        self.counts = {name: Counter(words) for name, words in self.templates.items()}
         spread = Counter(w for words in self.templates.values() for w in set(words))
         self.by_word: dict[str, list[tuple[str, int]]] = {}
         for name, words in self.templates.items():
             # Leaving out all of these positions would cost more than the coverage allows.
             need = len(words) - int(-(-coverage * len(words) // 1)) + 1
-            rare = sorted(range(len(words)), key=lambda i: (-len(words[i]), spread[words[i]], i))
-            for i in rare[:need]:
+            rare = sorted(range(len(words)), key=lambda i: (-len(words[i]), spread[words[i]], i))[:need]
+            if self.identity[name]:
+                every = [i for marked in self.identity[name] for i in marked]
+                rare = [min(every, key=lambda i: (self.counts[name][words[i]], -len(words[i])))]
+            for i in rare:
                 self.by_word.setdefault(words[i], []).append((name, i))
 
+    def _identified(self, name: str, pairs: list[tuple[int, int]]) -> bool:
+        """Whether the identifying words are aligned, with no other word between them."""
+        where = {j: i for i, j in pairs}
+        return all(where.get(j) is not None and where[j] - j == where.get(marked[0], -1) - marked[0]
+                   for marked in self.identity[name] for j in marked)
+
     def scan(self, text: str) -> list[tuple[str, float, int, int]]:
         """``(template, coverage, start, end)`` of each match, best first where they overlap."""
         lower = text.lower()
         if not any(word in lower for word in self.by_word):
             return []
         spans = [m.span() for m in WORD.finditer(text)]
-        words = [text[a:b].lower() for a, b in spans]
+        words = [plain_word(text[a:b]) for a, b in spans]
         found = {}
         for at, word in enumerate(words):
             for name, offset in self.by_word.get(word, ()):
                 template = self.templates[name]
+                if len(words) < self.coverage * len(template):
+                    continue
                 slack = 2 + len(template) // 4
                 first = max(0, at - offset - slack)
                 stretch = words[first:at - offset + len(template) + slack]
+                if (Counter(stretch) & self.counts[name]).total() < self.coverage * len(template):
+                    continue
                 pairs = align(stretch, template)
                 share = len(pairs) / len(template)
-                if share >= self.coverage:
+                if share >= self.coverage and self._identified(name, pairs):
                     span = spans[first + pairs[0][0]][0], spans[first + pairs[-1][0]][1]
                     found[(name, *span)] = share
         kept: list[tuple[str, float, int, int]] = []

@@ -127,6 +127,16 @@ def test_licenses():
     assert licenses.increasing([3, 1, 2, 5, 4]) in ([1, 2, 4], [1, 2, 3])
 
 
+@pytest.mark.parametrize("text, name", [
+    ("Released under the BSD License.", "MIT-notice"),
+    ("Licensed under CC BY-SA 4.0.", "CC-BY-NC-4.0-notice"),
+    ("This work is licensed under the GNU General Public License, version 2.", "GPL-3.0-notice"),
+    ("Licensed under the Apache License, Version 1.1.", "Apache-2.0-notice"),
+])
+def test_one_license_is_not_taken_for_another(text, name):
+    assert name not in [n for n, *_ in licenses.LicenseScanner(licenses.TEMPLATES).scan(text)]
+
+
 def test_lexicon_generalises_to_new_endings_and_disguises():
     rng = random.Random(2)
     plain = ["gentle", "river", "stone", "window", "paper", "garden", "snarl"]
