@@ -22,15 +22,41 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logsentry.llm.license_texts import FULL_TEXTS
 from logsentry.llm.work import text_of
 from logsentry.session import ship_package
 
 COVERAGE = 0.8
 WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
 IDENTITY = re.compile(r"(\[\[.+?\]\])", re.S)
-VERSION = re.compile(r"v?([0-9]+)(?:\.0)?")
-
-#: Notices by which texts name their license, and short licenses in full.
+VERSION = re.compile(r"v?([0-9]+(?:\.[1-9][0-9]*)?)(?:\.0)?")
+
+_BSD = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+    "following conditions are met: Redistributions of source code must retain the above copyright notice, this list of "
+    "conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright notice, "
+    "this list of conditions and the following disclaimer in the documentation and/or other materials provided with the "
+    "distribution. {}")
+_BSD_NAMES = (
+    "Neither the name of the copyright holder nor the names of its contributors may be used to [[endorse or promote "
+    "products]] derived from this software without specific prior written permission.")
+_GNU = [
+    ("GPL-2.0", "GNU General Public License", "2"), ("GPL-3.0", "GNU General Public License", "3"),
+    ("LGPL-2.0", "GNU Library General Public License", "2"), ("LGPL-2.1", "GNU Lesser General Public License", "2.1"),
+    ("LGPL-3.0", "GNU Lesser General Public License", "3"), ("AGPL-3.0", "GNU Affero General Public License", "3")]
+_GNU_HEADER = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of the [[{}]] as published "
+    "by the Free Software Foundation, either [[version {}]] of the License, or (at your option) any later version.")
+_GNU_ONLY_HEADER = (
+    "This program is free software; you can redistribute it and/or modify it under the terms of the [[{}]] [[version {}]] "
+    "as published by the Free Software Foundation.")
+_SHORT_NAMES = [("GPL-2.0", "GPL v2"), ("GPL-3.0", "GPL v3"), ("LGPL-2.1", "LGPL v2.1"), ("LGPL-3.0", "LGPL v3"), ("AGPL-3.0", "AGPL v3")]
+_CC_TITLES = [
+    ("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-ND", "Attribution-NoDerivatives"),
+    ("BY-NC", "Attribution-NonCommercial"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives")]
+
+#: Notices by which texts name their license, headers of source files, and licenses in full.
 TEMPLATES = {
     "MIT-notice": "Released under the [[MIT]] License.",
     "Apache-2.0-notice": "Licensed under the [[Apache]] License, Version [[2.0]].",
@@ -49,6 +75,48 @@ TEMPLATES = {
     "Apache-2.0-header": (
         "Licensed under the [[Apache]] License, Version [[2.0]] (the \"License\"); you may not use this file except in "
         "compliance with the License. You may obtain a copy of the License at"),
+    "MIT-0": (
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
+        "associated documentation files (the \"Software\"), to deal in the Software without restriction, including "
+        "without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell "
+        "copies of the Software, and to permit persons to whom the Software is [[furnished to do so. THE SOFTWARE]] IS PROVIDED"),
+    "0BSD": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+        "[[hereby granted. THE SOFTWARE]] IS PROVIDED \"AS IS\""),
+    "BSD-2-Clause": _BSD.format(""),
+    "BSD-3-Clause": _BSD.format(_BSD_NAMES),
+    "BSD-4-Clause": _BSD.format(
+        "[[All advertising materials]] mentioning features or use of this software must display the following "
+        "acknowledgement: This product includes software developed by the organization. " + _BSD_NAMES),
+    "Unlicense": (
+        "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, "
+        "publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary, "
+        "for any purpose, commercial or non-commercial, and by any means."),
+    "MPL-2.0-header": (
+        "This Source Code Form is subject to the terms of the [[Mozilla Public License]], v. [[2.0]]. If a copy of the MPL "
+        "was not distributed with this file, You can obtain one at"),
+    # The section that the GNU GPL does not have.
+    "AGPL-3.0": (
+        "Notwithstanding any other provision of this License, if you modify the Program, your modified version must "
+        "prominently offer all users [[interacting with it remotely through a computer network]] (if your version "
+        "supports such interaction) an opportunity to receive the Corresponding Source of your version by providing "
+        "access to the Corresponding Source from a network server at no charge"),
+    **{f"{name}-header": _GNU_HEADER.format(title, version) for name, title, version in _GNU},
+    **{f"{name}-only-header": _GNU_ONLY_HEADER.format(title, version) for name, title, version in _GNU},
+    **{f"{name}-notice": f"Licensed under the [[{title}]], version [[{version}]]." for name, title, version in _GNU if name != "GPL-3.0"},
+    **{f"{name}-short-notice": f"Licensed under the [[{short}]]." for name, short in _SHORT_NAMES},
+    **{f"CC-{kind}-{version}-notice": f"Licensed under CC [[{kind} {version}]]."
+       for kind in ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND") for version in ("2.0", "2.5", "3.0", "4.0")},
+    **{f"CC-{kind}-{version}-long-notice": f"Licensed under a Creative Commons [[{title} {version}]] International License."
+       for kind, title in _CC_TITLES for version in ("3.0", "4.0")},
+    "BSD-notice": "Released under the [[BSD]] License.",
+    "BSD-2-Clause-notice": "Released under the BSD [[2-Clause]] License.",
+    "BSD-3-Clause-notice": "Released under the BSD [[3-Clause]] License.",
+    "ISC-notice": "Released under the [[ISC]] License.",
+    "MPL-2.0-notice": "Licensed under the [[Mozilla Public License]], version [[2.0]].",
+    "CC0-1.0-notice": "Released under [[CC0 1.0]] Universal.",
+    "Unlicense-notice": "Released under the [[Unlicense]].",
+    **FULL_TEXTS,
 }
 
 

@@ -137,6 +137,27 @@ def test_one_license_is_not_taken_for_another(text, name):
     assert name not in [n for n, *_ in licenses.LicenseScanner(licenses.TEMPLATES).scan(text)]
 
 
+GNU_HEADER = """This program is free software; you can redistribute it and/or
+# modify it under the terms of the GNU {}General Public License
+# as published by the Free Software Foundation; either version {}
+# of the License, or (at your option) any later version."""
+
+
+@pytest.mark.parametrize("text, name", [
+    (GNU_HEADER.format("", "2"), "GPL-2.0-header"),
+    (GNU_HEADER.format("", "3"), "GPL-3.0-header"),
+    (GNU_HEADER.format("Lesser ", "2.1"), "LGPL-2.1-header"),
+    (GNU_HEADER.format("Affero ", "3"), "AGPL-3.0-header"),
+    ("Released under the BSD License.", "BSD-notice"),
+    ("Licensed under CC BY-SA 4.0.", "CC-BY-SA-4.0-notice"),
+    ("This work is licensed under the GNU General Public License, version 2.", "GPL-2.0-notice"),
+    *[(licenses.TEMPLATES[name].replace("[[", "").replace("]]", ""), name) for name in licenses.TEMPLATES],
+])
+def test_common_licenses_are_named(text, name):
+    found = licenses.LicenseScanner(licenses.TEMPLATES).scan("Some words before. " + text + " And some after it.")
+    assert [n for n, *_ in found] == [name]
+
+
 def test_lexicon_generalises_to_new_endings_and_disguises():
     rng = random.Random(2)
     plain = ["gentle", "river", "stone", "window", "paper", "garden", "snarl"]
