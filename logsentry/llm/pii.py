@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logsentry.llm.top_level_domains import TOP_LEVEL_DOMAINS
 from logsentry.llm.work import text_of
 from logsentry.session import ship_package
 
@@ -75,15 +76,15 @@ DIGIT_WORDS = {"zero": "0", "oh": "0", "one": "1", "two": "2", "three": "3", "fo
 _WORD = "(?:" + "|".join(DIGIT_WORDS) + ")"
 _AT = r"\s*[(\[{<]\s*(?:at|@)\s*[)\]}>]\s*"
 _DOT = r"\s*[(\[{<]\s*(?:dot|\.)\s*[)\]}>]\s*|\s+dot\s+"
-_ENDING = r"(?:com|org|net|edu|gov|info|io|co|eu|uk|de|fr|es|it|nl|ch|at)\b"
+_ENDING = "(?:" + "|".join(sorted(TOP_LEVEL_DOMAINS)) + r")\b"
 #: Pieces that the transducer rewrites.  A bare " at " counts only before a host whose dots are
-#: written out and which ends in a common top-level domain, for both words are ordinary ones.
+#: written out and which ends in a top-level domain, for both words are ordinary ones.
 DISGUISE = re.compile(
     rf"(?P<digits>(?<!\w)(?:plus\s+)?{_WORD}(?:[\s,-]{{1,3}}(?:{_WORD}|[0-9](?![0-9])))+(?!\w))"
     rf"|(?P<at>{_AT}|\s+at\s+(?=[A-Za-z0-9-]{{1,63}}(?:(?:{_DOT})[A-Za-z0-9-]{{1,63}}){{0,4}}(?:{_DOT}){_ENDING}))"
     rf"|(?P<dot>(?<=\w)(?:{_DOT})(?=\w))", re.I)
-#: What a disguise of the written-out kind must contain, found much faster than the disguise itself.
-HINT = re.compile(rf"dot|[(\[{{<]\s*(?:at|@|\.)|{_WORD}[\s,-]{{1,3}}{_WORD}", re.I)
+#: What every disguise of the written-out kind contains, found much faster than the disguise itself.
+HINT = re.compile(rf"dot|[(\[{{<]\s*(?:at|@|\.)|{_WORD}[\s,-]{{1,3}}(?:{_WORD}|[0-9])", re.I)
 FOREIGN = re.compile(r"[Ͱ-ԯ؀-෿฀-࿿က-῿＀-￯]|[\U0001d400-\U0001d7ff]")
 _DIGIT = re.compile(rf"{_WORD}|[0-9]", re.I)
 

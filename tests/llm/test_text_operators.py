@@ -110,6 +110,19 @@ def test_disguised_identifiers_map_back(text, kind, source):
         assert not every or found
 
 
+@pytest.mark.parametrize("source, kind", [
+    # Made-up addresses and numbers.
+    ("plus four 9 three 0 one 2 three 4 five 6 seven", "phone"),
+    ("jane at example dot ca", "email"),
+    ("jane at example dot co dot jp", "email"),
+    ("jane at example dot pl", "email"),
+    ("jane at example dot museum", "email"),
+])
+def test_each_written_out_identifier_is_found_whole(source, kind):
+    text = f"contact: {source}, thanks"
+    assert pii._scan(text) == ([], [f"{kind}:9:{9 + len(source)}"])
+
+
 def test_clean_prose_has_no_hidden_identifiers():
     for text in ("meet me at home", "one two three", "look at the dot on the map", "he was at work. dot", "日本語 текст"):
         assert pii._scan(text) == ([], [])
