@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logsentry.llm.work import small_side, stored, text_of
+from logsentry.llm.work import row_key, small_side, stored, text_of
 
 WIDTH = 5
 SIMILARITY = 0.8
@@ -64,14 +64,14 @@ def _benchmark(items: DataFrame, item_id: str, text: str) -> DataFrame:
     return stored(shingled.withColumn("fingerprint", F.expr(_fingerprint("shingles"))), "benchmark")
 
 
-def find_passages(docs: DataFrame, id_column: str, text: str, items: DataFrame, item_id: str, item_text: str,
-                  similarity: float = SIMILARITY) -> DataFrame:
-    """``id, item_id, first_word, n_words, distance, similarity`` of each benchmark item found in a document."""
+def _passages(docs: DataFrame, id_column: str, text: str, items: DataFrame, item_id: str, item_text: str,
+              similarity: float) -> DataFrame:
+    """The passages of ``find_passages``, with the key of the row as ``id``."""
     bench = _benchmark(items, item_id, item_text)
     anchors = stored(bench.select("n_words", F.posexplode("shingles.h").alias("offset", "h")).distinct(), "anchors")
 
     # Where a shared shingle lies, and so where a window that lines up with the item begins.
-    worded = docs.select(F.col(id_column).alias("id"), _words(text).alias("words"))
+    worded = docs.select(row_key(id_column, text).alias("id"), _words(text).alias("words"))
     every = worded.select("id", F.posexplode(F.expr(_shingles("0", f"size(words) - {WIDTH}", _HASH))).alias("at", "h"))
     placed = every.join(small_side(anchors, row_bytes=48), "h").select(
         "id", F.greatest(F.col("at") - F.col("offset"), F.lit(0)).alias("first_word"), "n_words")
@@ -79,7 +79,7 @@ def find_passages(docs: DataFrame, id_column: str, text: str, items: DataFrame,
 
     # The fingerprints of those windows, from the whole text.
     hit = windows.withColumnRenamed("id", "hit_id").hint("shuffle_hash")
-    found = docs.select(F.col(id_column).alias("id"), text_of(text).alias("text")).join(hit, F.col("id").eqNullSafe(F.col("hit_id")))
+    found = docs.select(row_key(id_column, text).alias("id"), text_of(text).alias("text")).join(hit, F.col("id") == F.col("hit_id"))
     found = found.select("id", "windows", _words("text").alias("words"))
     value = f"named_struct('h', {_HASH}, 'w', bigint({_WEIGHT}))"
     last = f"least(w.first_word + w.n_words, size(words)) - {WIDTH}"
@@ -95,18 +95,29 @@ def find_passages(docs: DataFrame, id_column: str, text: str, items: DataFrame,
     near = near.select("id", "first_word", "n_words", "item_id", distance.alias("distance")).distinct()
 
     both = near.join(printed.select(F.col("id").alias("own"), "first_word", "n_words", "shingles"),
-                     ["first_word", "n_words"]).where(F.col("id").eqNullSafe(F.col("own")))
+                     ["first_word", "n_words"]).where(F.col("id") == F.col("own"))
     both = both.join(bench.select("item_id", F.col("shingles").alias("theirs")), "item_id")
     weight = "aggregate({}, 0L, (sum, s) -> sum + s.w)".format
     common = F.expr(weight("array_intersect(shingles, theirs)"))
     union = F.expr(weight("array_union(shingles, theirs)"))
     scored = both.withColumn("similarity", common / union).where(F.col("similarity") >= similarity)
     best = F.max_by(F.struct("first_word", "n_words", "distance", "similarity"), F.struct("similarity", -F.col("first_word")))
-    return scored.groupBy("id", "item_id").agg(best.alias("best")).select(F.col("id").alias(id_column), "item_id", "best.*")
+    return scored.groupBy("id", "item_id").agg(best.alias("best")).select("id", "item_id", "best.*")
+
+
+def find_passages(docs: DataFrame, id_column: str, text: str, items: DataFrame, item_id: str, item_text: str,
+                  similarity: float = SIMILARITY) -> DataFrame:
+    """``id, item_id, first_word, n_words, distance, similarity`` of each benchmark item found in a document.
+
+    Different texts under a null or repeated id are documents of their own.
+    """
+    return _passages(docs, id_column, text, items, item_id, item_text, similarity).withColumnRenamed("id", "_row").select(
+        F.col("_row.id").alias(id_column), "item_id", "first_word", "n_words", "distance", "similarity")
 
 
 def drop_contaminated(docs: DataFrame, id_column: str, text: str, items: DataFrame, item_id: str, item_text: str) -> DataFrame:
     """The documents that hold no benchmark item, columns unchanged."""
-    leaked = find_passages(docs, id_column, text, items, item_id, item_text).select(F.col(id_column).alias("_leaked")).distinct()
+    leaked = _passages(docs, id_column, text, items, item_id, item_text, SIMILARITY).select(F.col("id").alias("_row")).distinct()
     leaked = stored(leaked, "leaked")
-    return docs.join(leaked.hint("shuffle_hash"), docs[id_column].eqNullSafe(leaked["_leaked"]), "left_anti")
+    keyed = docs.withColumn("_row", row_key(id_column, text))
+    return keyed.join(leaked.hint("shuffle_hash"), "_row", "left_anti").select(*docs.columns)

@@ -21,7 +21,7 @@ Every link is exact, and no pair is left out because of the length of its lists.
 are samples, so a pair right at the threshold is overlooked with a tiny probability.
 
 A text of fewer words than the shingle width is one shingle; null and blank texts have none
-and link with nothing.  Rows that repeat an id are judged by their own texts.
+and link with nothing.  Rows with a null or repeated id are judged by their own texts.
 """
 
 from __future__ import annotations
@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 
 from logsentry.llm.components import components
 from logsentry.llm.shingles import mix, shingle_sets, slices
-from logsentry.llm.work import stored, text_of
+from logsentry.llm.work import row_key, stored, text_of
 from logsentry.session import ship_package
 
 WIDTH = 5
@@ -82,13 +82,14 @@ def shingle_table(docs: DataFrame, id_column: str, text: str, width: int, keep:
 
 
 def _promising(heads: DataFrame, similarity: float) -> DataFrame:
-    """``class, rep``: the classes that share enough of their sketch with others, and an id of each."""
-    values = heads.select("id", "class", "n", F.explode("vals").alias("v"))
+    """``class, rep``: the classes that share enough of their sketch with others, and a row of each."""
+    values = heads.select("class", "n", F.explode("vals").alias("v"))
     shared = values.groupBy("v").agg(F.min("class").alias("lo"), F.max("class").alias("hi")).where("lo < hi").select("v")
-    own = values.join(shared, "v").groupBy("v", "class", "n").agg(F.min("id").alias("id"))
+    own = values.join(shared, "v").select("v", "class", "n").distinct()
     least = (similarity - HEAD_SLACK) * F.least("n", F.lit(HEAD))
-    shares = own.groupBy("class", "n").agg(F.min("id").alias("rep"), F.count(F.lit(1)).alias("shared"))
-    return shares.where(F.col("shared") >= least).select("class", "rep")
+    shares = own.groupBy("class", "n").agg(F.count(F.lit(1)).alias("shared"))
+    chosen = shares.where(F.col("shared") >= least).select("class")
+    return heads.join(chosen, "class", "left_semi").groupBy("class").agg(F.min("id").alias("rep"))
 
 
 def _listed(sets: DataFrame) -> DataFrame:
@@ -164,15 +165,15 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int, sketch: int = SKETCH
     return full.where(100 * F.col("common") >= percent * (F.col("n_a") + F.col("n_b") - F.col("common"))).select("a", "b")
 
 
-def near_duplicates(docs: DataFrame, id_column: str, text: str, width: int = WIDTH,
-                    similarity_percent: int = SIMILARITY_PERCENT) -> DataFrame:
-    """``id, n_shingles, component_id, kept`` for each row; the least id of a component stays."""
-    heads = stored(shingle_table(docs, id_column, text, width, HEAD), "sketch-heads")
+def _verdicts(docs: DataFrame, id_column: str, text: str, width: int, similarity_percent: int) -> DataFrame:
+    """``row, n, keeper`` for each row: its key, its set size, and the key of the row that stays for it."""
+    docs = docs.select(row_key(id_column, text).alias("row"), F.col(text).alias("text"))
+    heads = stored(shingle_table(docs, "row", "text", width, HEAD), "sketch-heads")
     chosen = stored(_promising(heads, similarity_percent / 100), "promising")
 
     reps = chosen.select("rep").hint("shuffle_hash")
-    texts = docs.join(reps, F.col(id_column).eqNullSafe(reps["rep"])).select(*[docs[c] for c in dict.fromkeys((id_column, text))])
-    sets = shingle_table(texts, id_column, text, width).select("class", "n", "vals").dropDuplicates(["class"])
+    texts = docs.join(reps, docs["row"] == reps["rep"]).select("row", "text")
+    sets = shingle_table(texts, "row", "text", width).select("class", "n", "vals").dropDuplicates(["class"])
     sets = stored(sets.join(chosen.select("class"), "class", "left_semi"), "shingle-sets")
     values = stored(_listed(sets), "retained-values")
 
@@ -192,16 +193,33 @@ def near_duplicates(docs: DataFrame, id_column: str, text: str, width: int = WID
 
     member = heads.join(roots, heads["class"] == roots["node"], "left").select(
         heads["id"], "n", F.coalesce("root", "class").alias("root"))
-    linked = member.where("n > 0").groupBy("root").agg(F.min("id").alias("component_id"))
-    least = F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("id"))
+    linked = member.where("n > 0").groupBy("root").agg(F.min("id").alias("least"))
     return member.join(linked, "root", "left").select(
-        F.col("id").alias(id_column), F.col("n").alias("n_shingles"), least.alias("component_id"),
-        F.col("id").eqNullSafe(least).alias("kept"))
+        F.col("id").alias("row"), "n", F.when(F.col("n") > 0, F.col("least")).otherwise(F.col("id")).alias("keeper"))
+
+
+def near_duplicates(docs: DataFrame, id_column: str, text: str, width: int = WIDTH,
+                    similarity_percent: int = SIMILARITY_PERCENT) -> DataFrame:
+    """``id, n_shingles, component_id, kept`` for each row; the least id of a component stays.
+
+    Rows that repeat both the id and the text are all marked alike.
+    """
+    return _verdicts(docs, id_column, text, width, similarity_percent).select(
+        F.col("row.id").alias(id_column), F.col("n").alias("n_shingles"), F.col("keeper.id").alias("component_id"),
+        (F.col("row") == F.col("keeper")).alias("kept"))
 
 
 def drop_near_duplicates(docs: DataFrame, id_column: str, text: str, width: int = WIDTH,
                          similarity_percent: int = SIMILARITY_PERCENT) -> DataFrame:
-    """One document of each component, columns unchanged.  Rows go by their ids, so ids should be unique."""
-    verdicts = near_duplicates(docs, id_column, text, width, similarity_percent)
-    dropped = stored(verdicts.where(~F.col("kept")).select(F.col(id_column).alias("_dropped")), "near-copies")
-    return docs.join(dropped.hint("shuffle_hash"), docs[id_column].eqNullSafe(dropped["_dropped"]), "left_anti")
+    """One document of each component, columns unchanged."""
+    verdicts = _verdicts(docs, id_column, text, width, similarity_percent).groupBy("row", "keeper").agg(
+        F.first("n").alias("n"), F.count(F.lit(1)).alias("rows"))
+    # Rows may repeat an id together with its text.
+    other, repeated = F.col("row") != F.col("keeper"), (F.col("n") > 0) & (F.col("rows") > 1)
+    marked = stored(verdicts.where(other | repeated).select(F.col("row").alias("_row"), other.alias("_drop")), "near-copies")
+    keyed = docs.withColumn("_row", row_key(id_column, text))
+    kept = keyed.join(marked.hint("shuffle_hash"), "_row", "left_anti")
+    twice = marked.where("not _drop").select("_row")
+    if not twice.isEmpty():
+        kept = kept.unionByName(keyed.join(twice, "_row", "left_semi").dropDuplicates(["_row"]))
+    return kept.select(*docs.columns)

@@ -36,3 +36,8 @@ def small_side(df: DataFrame, row_bytes: int, limit: int = BROADCAST_BYTES) -> D
 def text_of(column: str):
     """The column's text, null read as empty."""
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
+
+
+def row_key(id_column: str, text: str):
+    """A row by its id and its text, for ids may be null or repeated.  Null ids come last in order."""
+    return F.struct(F.isnull(id_column).alias("unnamed"), F.col(id_column).alias("id"), F.xxhash64(text_of(text)).alias("text"))

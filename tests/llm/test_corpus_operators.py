@@ -110,6 +110,20 @@ def test_benchmark_passages(spark):
     assert {r.doc_id for r in clean.collect()} == {0, 3, 5, 6} and clean.columns == docs.columns
 
 
+def test_rows_with_null_or_repeated_ids_go_by_their_texts(spark):
+    rng = random.Random(9)
+    item, copied, unnamed, *clean = [prose(rng, 60) for _ in range(7)]
+    texts = [copied, copied + " end", unnamed, unnamed + " end", unnamed + " end", *clean, item, None, None]
+    docs = table(spark, texts, [1, None, None, None, None, None, None, 7, 7, 7, None, None])
+    kept = near_dedup.drop_near_duplicates(docs, "doc_id", "text")
+    left = [r.text for r in kept.collect()]
+    assert len(left) == 9 and {copied, item, None, *clean} <= set(left) and copied + " end" not in left
+    assert left.count(unnamed) + left.count(unnamed + " end") == 1 and kept.columns == docs.columns
+    bench = spark.createDataFrame([(1, item)], "item_id long, text string")
+    free = contamination.drop_contaminated(docs, "doc_id", "text", bench, "item_id", "text")
+    assert sorted(r.text or "" for r in free.collect()) == sorted(t or "" for t in texts if t != item)
+
+
 def test_shards_fit_their_limit(spark):
     rng = random.Random(7)
     texts = [prose(rng, rng.randrange(1, 80)) for _ in range(400)] + [None, "", "é" * 50]
