@@ -11,12 +11,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logsentry.llm import (bpe, contamination, exact_dedup, licenses, near_dedup, pii, secrets, sharding, token_counts,
+from logsentry.llm import (bpe, contamination, exact_dedup, licenses, near_dedup, packing, pii, secrets, sharding, token_counts,
                            toxicity)
 
 #: Tokenizer files in the folder that the environment variable TOKENIZER_DIR names.
 WORD_BPE = "word_bpe_49k.json"
 BYTE_BPE = "byte_bpe_multi_50k.tiktoken"
+ENGLISH_BPE = "byte_bpe_50k.json"
+#: The token that ends each document in a packed sequence.
+END_TOKEN = 2
+SEQUENCE_TOKENS = 1024
 SHARD_BYTES = 64 << 20
 
 
@@ -97,3 +101,9 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 85 % of their three-word shingles, and which one stays."""
     return near_dedup.near_duplicates(_table(spark, folder, "documents"), "doc_id", "text", width=3, similarity_percent=85)
+
+
+def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of each piece of each document in training sequences of equal length."""
+    docs = _table(spark, folder, "documents")
+    return packing.pack_documents(docs, "doc_id", "text", tokenizer_file(ENGLISH_BPE), END_TOKEN, SEQUENCE_TOKENS)
