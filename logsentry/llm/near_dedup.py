@@ -49,8 +49,8 @@ HEAD_SLACK, SKETCH_SLACK = 0.36, 0.20
 PIVOTS = 3
 #: For each search by pivots, the length up to which all members of a list are paired.
 SHORT_LISTS = (8, 32)
-#: How many percent below the threshold the shared part of two sketches may lie in the last search.
-SHARED_SLACK = 25
+#: How far a share estimated from a whole sketch may lie below the true one: four standard errors.
+SAMPLE_SLACK = 4 * (0.8 * 0.2 / SKETCH) ** 0.5
 #: Members of a list that one task compares with the others.
 BLOCK = 1024
 
@@ -120,29 +120,51 @@ def _candidates(values: DataFrame, seed: int, short: int) -> DataFrame:
     return pairs.select(F.least("class", "other.class").alias("a"), F.greatest("class", "other.class").alias("b")).distinct()
 
 
-def _remaining(values: DataFrame, percent: int) -> DataFrame:
-    """All pairs ``a < b`` of classes with different roots whose sketches can share enough values."""
-    # If two sketches share at least ``least`` values, then they share one of those that remain
-    # when each leaves out its ``least - 1`` most frequent.  Values of its own are the rarest.
+def _remaining(values: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """All pairs ``a < b`` of classes with different roots that can reach the similarity.
+
+    Linked classes share ``percent`` of each one's values at least.  With different roots, those are
+    values that cross components, so a class with fewer of them has no link left to find.  Of the
+    others, the least frequent crossing values are looked up: two sets that share enough values
+    also share one when each leaves out the rest of its values but for the allowed difference.
+    """
+    bounds = [F.min("root").alias("lo"), F.max("root").alias("hi")]
+    crossing = values.groupBy("v").agg(*bounds).where("lo < hi").select("v")
     size = F.least("n", F.lit(SKETCH))
-    whole = 100 * F.col("n") <= percent * SKETCH
-    least = F.ceil(size * F.when(whole, percent).otherwise(percent - SHARED_SLACK) / 100)
-    lengths = values.groupBy("v").agg(F.count(F.lit(1)).alias("length"))
-    ranked = values.withColumn("rarest", (size - least + 1 - F.col("own")).cast("int")).where("rarest > 0").join(lengths, "v")
-    ranked = ranked.groupBy("class", "root", "n", "rarest").agg(F.sort_array(F.collect_list(F.struct("length", "v"))).alias("all"))
-    rare = stored(ranked.select("class", "root", "n", F.explode(F.slice("all", F.lit(1), F.col("rarest"))["v"]).alias("v")), "rare-values")
+    least = F.when(F.col("n") <= SKETCH, percent / 100).otherwise(percent / 100 - SAMPLE_SLACK) * size
+    open_classes = values.join(crossing, "v").groupBy("class", "root", "n").agg(F.count(F.lit(1)).alias("shared")).where(F.col("shared") >= least)
+    open_classes = stored(open_classes.select("class", "root"), "open-classes")
+
+    every = sets.join(open_classes, "class").select("class", "root", "n", F.explode("vals").alias("v"))
+    lists = every.groupBy("v").agg(F.count(F.lit(1)).alias("length"), *bounds).where("lo < hi").select("v", "length")
+    listed = every.join(lists, "v").groupBy("class", "root", "n").agg(F.sort_array(F.collect_list(F.struct("length", "v"))).alias("all"))
+    # Values inside one component come first in the order, and pairs with other components cannot share them.
+    # They also bound the size of a partner: both sets' crossing values must hold what the two share.
+    inner = F.col("n") - F.size("all")
+    taken = (F.col("n") - F.ceil(F.col("n") * percent / 100) + 1 - inner).cast("int")
+    largest = F.floor(F.size("all") * (100 + percent) / percent) - F.col("n")
+    rare = listed.withColumns({"taken": taken, "largest": largest, "inner": inner}).where("taken > 0").select(
+        "class", "root", "n", "largest", "inner", F.posexplode(F.slice("all", F.lit(1), F.col("taken"))["v"]).alias("nth", "v"))
+    rare = stored(rare, "rare-values")
+    smallest = rare.groupBy("v").agg(F.min("n").alias("smallest"), *bounds).where("lo < hi").select("v", "smallest")
+    rare = stored(rare.join(smallest, "v").where("smallest <= largest"), "rare-values")
+    # The smallest partner in sight tells how much a class must share, and so how many of its values are enough.
+    partners = rare.groupBy("class").agg(F.min("smallest").alias("partner"))
+    shares = F.ceil((F.col("n") + F.greatest("partner", F.ceil(F.col("n") * percent / 100))) * percent / (100 + percent))
+    rare = stored(rare.join(partners, "class").where(F.col("nth") < F.col("n") - shares + 1 - F.col("inner")).drop("partner", "smallest"), "rare-values")
 
     # Of two members with different roots, one at least is outside the list's largest component.
     groups = rare.groupBy("v", "root").agg(F.count(F.lit(1)).alias("size"))
-    lists = groups.groupBy("v").agg(F.max_by("root", F.struct("size", "root")).alias("main"), F.min("root").alias("lo"),
-                                    F.max("root").alias("hi"), F.ceil(F.sum("size") / BLOCK).cast("int").alias("blocks"))
-    member = rare.join(lists.where("lo < hi").select("v", "main", "blocks"), "v")
-    every = member.select("v", F.pmod("class", "blocks").cast("int").alias("block"), "class", "root", "n", "main")
+    mains = groups.groupBy("v").agg(F.max_by("root", F.struct("size", "root")).alias("main"), *bounds,
+                                    F.ceil(F.sum("size") / BLOCK).cast("int").alias("blocks"))
+    member = rare.join(mains.where("lo < hi").select("v", "main", "blocks"), "v")
+    inside = member.select("v", F.pmod("class", "blocks").cast("int").alias("block"), "class", "root", "n", "largest", "main")
     outside = member.where("root != main").select(
-        "v", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
-        F.col("class").alias("other"), F.col("root").alias("other_root"), F.col("n").alias("other_n"))
-    pairs = every.join(outside, ["v", "block"]).where("root != other_root and (root = main or class < other)").where(
-        100 * F.least("n", "other_n") >= percent * F.greatest("n", "other_n"))
+        "v", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), F.col("class").alias("other"),
+        F.col("root").alias("other_root"), F.col("n").alias("other_n"), F.col("largest").alias("other_largest"))
+    close = (100 * F.least("n", "other_n") >= percent * F.greatest("n", "other_n")) & F.expr("n <= other_largest and other_n <= largest")
+    once = F.expr("root != other_root and (root = main or class < other)")
+    pairs = inside.join(outside, (inside["v"] == outside["v"]) & (inside["block"] == outside["block"]) & once & close)
     return pairs.select(F.least("class", "other").alias("a"), F.greatest("class", "other").alias("b")).distinct()
 
 
@@ -183,7 +205,7 @@ def _verdicts(docs: DataFrame, id_column: str, text: str, width: int, similarity
         rooted = values.join(roots, values["class"] == roots["node"], "left").select(
             "class", "n", "own", "v", F.coalesce("root", "class").alias("root"))
         if short is None:
-            new = _links(_remaining(rooted, similarity_percent), sets, similarity_percent, SKETCH, SHARED_SLACK / 100)
+            new = _links(_remaining(rooted, sets, similarity_percent), sets, similarity_percent, SKETCH, SAMPLE_SLACK)
         else:
             new = _links(_candidates(rooted, search, short), sets, similarity_percent)
         new = stored(new, "near-links")
@@ -193,7 +215,7 @@ def _verdicts(docs: DataFrame, id_column: str, text: str, width: int, similarity
 
     member = heads.join(roots, heads["class"] == roots["node"], "left").select(
         heads["id"], "n", F.coalesce("root", "class").alias("root"))
-    linked = member.where("n > 0").groupBy("root").agg(F.min("id").alias("least"))
+    linked = member.where("n > 0").groupBy("root").agg(F.min("id").alias("least"))  # combined before the shuffle
     return member.join(linked, "root", "left").select(
         F.col("id").alias("row"), "n", F.when(F.col("n") > 0, F.col("least")).otherwise(F.col("id")).alias("keeper"))
 
