@@ -1,8 +1,8 @@
 """BPE encoding and decoding with reuse of content-defined chunks.
 
 A rolling hash over the characters cuts texts where their content says so, hence equal
-passages give equal chunks wherever they stand.  Each worker process encodes a chunk once and keeps
-its tokens for all later documents that contain it.  A cut may run through a word; there the join
+passages give equal chunks wherever they stand.  A task encodes a chunk once and keeps its tokens for
+all later documents that contain it, as far as a fixed amount of memory allows.  A cut may run through a word; there the join
 of two chunks is repaired: the word around it is encoded anew, out to the spaces on both
 sides, where the tokens of both chunks agree with those of the whole text.
 
@@ -27,8 +27,10 @@ from logsentry.session import ship_package
 #: Mean characters between two cuts, and the characters that the rolling hash looks at.
 MEAN_CHUNK = 1024
 WINDOW = 8
-#: Chunks and words that a process keeps; beyond them it starts afresh.
-KEPT_CHUNKS, KEPT_WORDS = 20_000, 1_000_000
+#: Memory for the chunks and words that a task keeps; beyond it they are encoded afresh.
+KEPT_BYTES = 96 << 20
+#: What an entry takes besides its text and its tokens.
+ENTRY_BYTES = 200
 #: Characters handled at once.
 SLICE = 1 << 20
 
@@ -58,8 +60,7 @@ class ChunkEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.mean_chunk = mean_chunk
-        self.words: dict[str, bytes] = {"": b""}
-        self.chunks: dict[str, tuple[str, bytes, str] | None] = {}
+        self.forget()
         # Without a decoder step, decoding is the vocabulary's entries with spaces between them.
         size = self.tokenizer.get_vocab_size(with_added_tokens=True)
         plain = self.tokenizer.decoder is None
@@ -68,6 +69,12 @@ class ChunkEncoder:
         if one + two != both:
             raise ValueError(f"{path}: this tokenizer's tokens span spaces")
 
+    def forget(self) -> None:
+        """Free what was kept of earlier texts."""
+        self.words: dict[str, bytes] = {"": b""}
+        self.chunks: dict[str, tuple[str, bytes, str] | None] = {}
+        self.kept = 0
+
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
@@ -75,13 +82,12 @@ class ChunkEncoder:
         new = [w for w in words if w not in self.words]
         for word, coded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             self.words[word] = struct.pack(f"<{len(coded.ids)}I", *coded.ids)
+            self.kept += ENTRY_BYTES + len(word) + len(self.words[word])
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The token ids of each text, packed as little-endian unsigned 32-bit integers."""
-        if len(self.words) > KEPT_WORDS:
-            self.words = {"": b""}
-        if len(self.chunks) > KEPT_CHUNKS:
-            self.chunks = {}
+        if self.kept > KEPT_BYTES:
+            self.forget()
         cut = []
         for text in texts:
             edges = [0, *cuts(text, self.mean_chunk), len(text)]
@@ -91,6 +97,7 @@ class ChunkEncoder:
         for chunk, words in fresh.items():
             inner = b"".join(map(self.words.__getitem__, words[1:-1]))
             self.chunks[chunk] = (words[0], inner, words[-1]) if len(words) > 1 else None
+            self.kept += 2 * ENTRY_BYTES + len(chunk) + len(inner)
         return self._join(cut)
 
     def _join(self, cut: list[list[str]]) -> list[bytes]:
@@ -155,6 +162,8 @@ def round_trip(text: Column, path: str) -> Column:
                 ids += own
                 decoded += encoder.decode(own)
             yield pd.DataFrame({"ids": ids, "decoded": decoded})
+        # The process goes on to serve other tasks.
+        encoder.forget()
 
     return coded(text)
 

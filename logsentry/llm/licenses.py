@@ -56,6 +56,12 @@ _CC_TITLES = [
     ("BY-NC", "Attribution-NonCommercial"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
     ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives")]
 
+#: Short names by which source files and package descriptions give their license.
+SPDX_NAMES = (
+    "MIT", "MIT-0", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "ISC", "0BSD", "Unlicense", "MPL-2.0", "CC0-1.0", "Zlib",
+    "GPL-2.0", "GPL-2.0-only", "GPL-2.0-or-later", "GPL-3.0", "GPL-3.0-only", "GPL-3.0-or-later", "LGPL-2.1", "LGPL-2.1-only",
+    "LGPL-2.1-or-later", "LGPL-3.0", "LGPL-3.0-only", "LGPL-3.0-or-later", "AGPL-3.0", "AGPL-3.0-only", "AGPL-3.0-or-later")
+
 #: Notices by which texts name their license, headers of source files, and licenses in full.
 TEMPLATES = {
     "MIT-notice": "Released under the [[MIT]] License.",
@@ -109,6 +115,8 @@ TEMPLATES = {
        for kind in ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND") for version in ("2.0", "2.5", "3.0", "4.0")},
     **{f"CC-{kind}-{version}-long-notice": f"Licensed under a Creative Commons [[{title} {version}]] International License."
        for kind, title in _CC_TITLES for version in ("3.0", "4.0")},
+    **{f"{name}-{kind}": text.format(name) for name in SPDX_NAMES for kind, text in (
+        ("identifier", "SPDX-License-Identifier: [[{}]]"), ("field", "License: [[{}]]"), ("short-name-notice", "Licensed under the [[{}]] license."))},
     "BSD-notice": "Released under the [[BSD]] License.",
     "BSD-2-Clause-notice": "Released under the BSD [[2-Clause]] License.",
     "BSD-3-Clause-notice": "Released under the BSD [[3-Clause]] License.",

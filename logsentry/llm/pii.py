@@ -74,14 +74,16 @@ LOOK_ALIKE = str.maketrans(
 DIGIT_WORDS = {"zero": "0", "oh": "0", "one": "1", "two": "2", "three": "3", "four": "4",
                "five": "5", "six": "6", "seven": "7", "eight": "8", "nine": "9"}
 _WORD = "(?:" + "|".join(DIGIT_WORDS) + ")"
-_AT = r"\s*[(\[{<]\s*(?:at|@)\s*[)\]}>]\s*"
-_DOT = r"\s*[(\[{<]\s*(?:dot|\.)\s*[)\]}>]\s*|\s+dot\s+"
+#: White space counts from its first character on, so that a long run of it is read once.
+_SPACE = r"(?<!\s)\s+"
+_AT = rf"(?:{_SPACE})?[(\[{{<]\s*(?:at|@)\s*[)\]}}>]\s*"
+_DOT = rf"(?:{_SPACE})?[(\[{{<]\s*(?:dot|\.)\s*[)\]}}>]\s*|{_SPACE}dot\s+"
 _ENDING = "(?:" + "|".join(sorted(TOP_LEVEL_DOMAINS)) + r")\b"
 #: Pieces that the transducer rewrites.  A bare " at " counts only before a host whose dots are
 #: written out and which ends in a top-level domain, for both words are ordinary ones.
 DISGUISE = re.compile(
     rf"(?P<digits>(?<!\w)(?:plus\s+)?{_WORD}(?:[\s,-]{{1,3}}(?:{_WORD}|[0-9](?![0-9])))+(?!\w))"
-    rf"|(?P<at>{_AT}|\s+at\s+(?=[A-Za-z0-9-]{{1,63}}(?:(?:{_DOT})[A-Za-z0-9-]{{1,63}}){{0,4}}(?:{_DOT}){_ENDING}))"
+    rf"|(?P<at>{_AT}|{_SPACE}at\s+(?=[A-Za-z0-9-]{{1,63}}(?:(?:{_DOT})[A-Za-z0-9-]{{1,63}}){{0,125}}(?:{_DOT}){_ENDING}))"
     rf"|(?P<dot>(?<=\w)(?:{_DOT})(?=\w))", re.I)
 #: What every disguise of the written-out kind contains, found much faster than the disguise itself.
 HINT = re.compile(rf"dot|[(\[{{<]\s*(?:at|@|\.)|{_WORD}[\s,-]{{1,3}}(?:{_WORD}|[0-9])", re.I)

@@ -37,6 +37,9 @@ RULES = (
     Rule("hex", r"[0-9a-f]{24,}"),
 )
 
+#: Matches that are added up together.
+BLOCK = 256
+
 LEDGER = "blob string, rules string, spans array<struct<kind:string,start:int,end:int>>"
 
 
@@ -52,7 +55,7 @@ def _spans(text: Column, rule: Rule) -> Column:
         F.transform(F.split(text, rule.pattern, -1), F.length).alias("gap"),
     )
     empty = F.lit([]).cast("array<struct<start:int,end:int,value:int>>")
-    start = F.struct(F.lit(0).alias("at"), empty.alias("spans"))
+    start = F.struct(F.lit(0).alias("at"), F.lit([]).cast("array<array<struct<start:int,end:int,value:int>>>").alias("blocks"))
 
     def step(state: Column, item: Column) -> Column:
         begin = state["at"] + item["gap"]
@@ -60,7 +63,19 @@ def _spans(text: Column, rule: Rule) -> Column:
         span = F.struct(begin.alias("start"), end.alias("end"), F.length(item["value"]).alias("value"))
         return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
-    spans = F.aggregate(found, start, step, lambda state: state["spans"])
+    # A list that grows is copied at each step, so matches are added up in blocks, and blocks in turn.
+    def add_block(state: Column, block: Column) -> Column:
+        inner = F.aggregate(block, F.struct(state["at"].alias("at"), empty.alias("spans")), step)
+        return F.transform(F.array(inner), lambda done: F.struct(
+            done["at"].alias("at"), F.concat(state["blocks"], F.array(done["spans"])).alias("blocks")))[0]
+
+    def blocks(matches: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(matches), F.lit(1)), F.lit(BLOCK))
+        return F.transform(starts, lambda at: F.slice(matches, at, F.lit(BLOCK)))
+
+    # Named through a list of one, so that the text is searched once and not for each block.
+    cut = F.flatten(F.transform(F.array(found), blocks))
+    spans = F.aggregate(cut, start, add_block, lambda state: F.flatten(state["blocks"]))
     kept = F.filter(spans, lambda s: s["value"] >= rule.least)
     return F.transform(kept, lambda s: F.struct(F.lit(rule.kind).alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
 

@@ -3,13 +3,15 @@
 A batch of changes is a table of signed rows: +1 for an inserted document, -1 for a deleted
 one, and both for a revised one, with its new and its old text.  Only the batch's documents
 are tokenized; its sums are added to the totals.  A batch has an id and counts once, however
-often it is committed: totals read the first complete commit of each id.
+often it is committed: a known id is not written again, and if two commits of one id run at the same
+time, totals read the one that began to write first.
 
 Null sources and languages are groups of their own; null and empty texts have no tokens.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Iterator
 
@@ -18,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsentry.llm.work import new_folder, text_of
-from logsentry.session import ship_package
+from logsentry.session import path_exists, ship_package
 
 KEYS = ("source", "lang", "tokenizer")
 SUMS = ("documents", "tokens", "characters")
@@ -83,7 +85,12 @@ class TokenRollup:
         self.folder = folder or new_folder(spark, "token-rollup")
 
     def commit(self, batch: str, changes: DataFrame, text: str = "text", source: str = "source", lang: str = "lang") -> None:
-        """Add the signed rows of ``changes``; without a ``sign`` column all of them are inserts."""
+        """Add the signed rows of ``changes``; without a ``sign`` column all of them are inserts.
+
+        A batch that was committed before changes nothing, whatever it holds now.
+        """
+        if self._committed(batch):
+            return
         ship_package(self.spark)
         sign = F.col("sign").cast("long") if "sign" in changes.columns else F.lit(1).cast("long")
         counted = changes.select(
@@ -93,10 +100,16 @@ class TokenRollup:
             F.sum("documents").alias("documents"), F.sum(F.col("tokens") * F.col("documents")).alias("tokens"),
             F.sum(F.col("characters") * F.col("documents")).alias("characters"))
         delta = sums.select("source", "lang", F.lit(self.version).alias("tokenizer"), *SUMS,
-                            F.lit(batch).alias("batch"), F.lit(uuid.uuid4().hex).alias("attempt"))
+                            F.lit(batch).alias("batch"), F.lit(f"{time.time_ns():020d}-{uuid.uuid4().hex}").alias("attempt"))
         # One file, which appears whole or not at all.
         delta.coalesce(1).write.mode("append").parquet(self.folder)
 
+    def _committed(self, batch: str) -> bool:
+        if not path_exists(self.spark, self.folder):
+            return False
+        known = self.spark.read.schema(DELTA).parquet(self.folder)
+        return not known.where((F.col("batch") == batch) & (F.col("tokenizer") == self.version)).isEmpty()
+
     def totals(self) -> DataFrame:
         """``source, lang, tokenizer, documents, tokens, characters`` over all committed batches."""
         deltas = self.spark.read.schema(DELTA).parquet(self.folder)

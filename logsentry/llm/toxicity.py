@@ -2,18 +2,19 @@
 
 Texts are folded first: lower case, look-alike letters and digits that stand for letters
 turned into those letters, anything else between words into spaces.  The lexicon holds word
-beginnings with weights, so an insult is found with any ending; phrases listed as exceptions
-are common words or turns that begin alike but are harmless.  The weights found are summed,
+beginnings with weights, so an insult is found with any ending; exceptions are common words that
+begin alike but are harmless, and phrases of two or three words that make a match harmless.  The weights found are summed,
 divided by the text's length in words, and mapped to a probability.
 
-``fit_lexicon`` learns the entries, exceptions and the mapping from labelled texts.  Null and
+``fit_lexicon`` learns the entries, exceptions and the mapping from labelled texts.  Without texts
+of both labels nothing can be learnt, and every text counts as harmless.  Null and
 empty texts have no words and get the score of a text without matches.
 """
 
 from __future__ import annotations
 
 import math
-import string
+import unicodedata
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -34,7 +35,7 @@ BEGINNINGS = range(3, 11)
 EVIDENCE, LIFT = 24.0, 8.0
 
 _FOLD = str.maketrans(
-    {c: " " for c in string.punctuation + string.whitespace if c != " "}
+    {c: " " for c in map(chr, range(0x3040)) if unicodedata.category(c)[0] in "PSZC" and c != " "}
     | dict(zip("0134578", "oieastb"))
     | dict(zip("аеорсухіјѕԁοαν", "aeopcyxijsdoav"))
     | {"​": None, "­": None})
@@ -73,11 +74,16 @@ class Lexicon:
         if automaton is None:
             return 0.0
         folded = fold(text)
-        found = [(end - size + 1, weight) for end, (size, weight) in automaton.iter(folded)]
-        if not found:
+        found = [(end - size + 1, end, weight) for end, (size, weight) in automaton.iter(folded)]
+        total, safe = 0.0, 0
+        # An exception covers all matches that begin inside it; its last space belongs to the next word.
+        for start, end, weight in sorted(found, key=lambda x: (x[0], x[2] is not None)):
+            if weight is None:
+                safe = max(safe, end)
+            elif start >= safe:
+                total += weight
+        if not total:
             return 0.0
-        harmless = {start for start, weight in found if weight is None}
-        total = sum(weight for start, weight in found if weight is not None and start not in harmless)
         return math.log1p(100 * total / len(folded.split()))
 
     def score(self, density: float) -> float:
@@ -98,7 +104,7 @@ def fit_lexicon(texts: list[str], labels: list[int]) -> Lexicon:
     words = [set(fold(t).split()) for t in texts]
     n = Counter(labels)
     if not n[0] or not n[1]:
-        return Lexicon({}, [], 0.0, math.log((n[1] + 1) / (n[0] + 1)))
+        return Lexicon({})
     seen = {0: Counter(), 1: Counter()}
     for own, label in zip(words, labels):
         seen[label].update(own)
@@ -117,13 +123,27 @@ def fit_lexicon(texts: list[str], labels: list[int]) -> Lexicon:
             continue
         if all(lifts[entry] > 2 * lifts[entry[:k]] for k in BEGINNINGS if entry[:k] in weights and k < len(entry)):
             weights[entry] = math.log(lifts[entry])
-    exceptions = [w for w in common if any(w[:k] in weights for k in BEGINNINGS)]
+    exceptions = {w for w in common if any(w[:k] in weights for k in BEGINNINGS)}
+    phrases = {0: Counter(), 1: Counter()}
+    for text, label in zip(texts, labels):
+        phrases[label].update(_phrases(fold(text).split(), weights, exceptions))
+    exceptions |= {p for p, k in phrases[0].items() if k >= 3 and phrases[1][p] / n[1] < 3 * k / n[0]}
     lexicon = Lexicon(weights, sorted(exceptions))
     automaton = lexicon.matcher()
     lexicon.slope, lexicon.offset = _logistic(np.array([lexicon.density(t, automaton) for t in texts]), np.array(labels, float))
     return lexicon
 
 
+def _phrases(words: list[str], weights: dict[str, float], exceptions: set[str]) -> set[str]:
+    """The phrases of two and three words around the words that the lexicon finds."""
+    around = set()
+    for i, word in enumerate(words):
+        if word not in exceptions and any(word[:k] in weights for k in BEGINNINGS):
+            for size in (2, 3):
+                around |= {" ".join(words[at:at + size]) for at in range(max(0, i - size + 1), i + 1) if at + size <= len(words)}
+    return around
+
+
 def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.1) -> tuple[float, float]:
     """Slope and offset of a one-variable logistic regression, by Newton steps."""
     design, beta = np.column_stack([x, np.ones_like(x)]), np.zeros(2)
