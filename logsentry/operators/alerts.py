@@ -27,9 +27,10 @@ class DeliveryError(RuntimeError):
     """A payload that the receiver kept refusing."""
 
 
-def alert_payloads(records: DataFrame, kind: str, order: list[Column], chunk_size: int = CHUNK_SIZE) -> DataFrame:
-    """One row per chunk: ``chunk`` (from 0) and ``payload`` (JSON text)."""
-    fields = records.columns
+def alert_payloads(records: DataFrame, kind: str, order: list[Column], chunk_size: int = CHUNK_SIZE,
+                   hidden: tuple | list = ()) -> DataFrame:
+    """One row per chunk: ``chunk`` (from 0) and ``payload`` (JSON text, without the ``hidden`` columns)."""
+    fields = [c for c in records.columns if c not in hidden]
     ordered = with_global_ordinal(records, order, "__pos")
     chunks = (ordered.withColumn("chunk", F.floor(F.col("__pos") / chunk_size).cast("int"))
               .groupBy("chunk")

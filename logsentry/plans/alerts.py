@@ -16,9 +16,9 @@ def traversal_alert_payloads(spark: SparkSession, root: str, now=None) -> DataFr
     flagged = traversal.detect_traversal(spark, root, now).where(F.col("rule_flag") == 1)
     records = flagged.select("doc_id", iso_millis(F.col("ts")).alias("timestamp"),
                              iso_millis(F.col("window_start")).alias("window_start"), "url_path", "country",
-                             "host_name", "client_ip")
-    # Fixed-width UTC text sorts in time order.
-    return alert_payloads(records, "directory_traversal", [F.col("timestamp"), F.col("doc_id")])
+                             "host_name", "client_ip", F.col("ts").alias("at"))
+    # The text is cut to milliseconds, so the time itself gives the order.
+    return alert_payloads(records, "directory_traversal", [F.col("at"), F.col("doc_id")], hidden=["at"])
 
 
 def vps_alert_payloads(spark: SparkSession, root: str, now=None) -> DataFrame:

@@ -24,7 +24,7 @@ from logsentry.operators import forest as rf
 from logsentry.operators.metrics import classification_report, confusion_cells
 from logsentry.operators.sampling import first_k_by_hash, with_folds
 from logsentry.plans import traversal
-from logsentry.session import dataset_dir, new_version, path_exists, report_dir
+from logsentry.session import dataset_dir, new_version, path_exists, report_dir, work_dir
 from logsentry.sources.sinks import write_csv
 from logsentry.sources.waf import read_table
 
@@ -37,11 +37,15 @@ PREDICTION_COLUMNS = ["doc_id", "label", "prediction", "probability"]
 
 
 def training_frames(spark: SparkSession, root: str, now=None, seed: int = SEED) -> tuple[DataFrame, DataFrame]:
-    """(training rows with folds, test rows), both with the five features."""
+    """(training rows with folds, test rows), both with the five features.
+
+    They are checkpointed, since a run reads them many times and the logs should be read once.
+    """
+    work_dir(spark)
     labelled = traversal.labelled_features(traversal.traversal_labelled_set(spark, root, now))
-    split = traversal.split_labelled(labelled, seed).cache()
+    split = traversal.split_labelled(labelled, seed).checkpoint()
     train = with_folds(split.where(F.col("split") == "train"), F.col("doc_id"), 3, seed, ["label"])
-    return train, split.where(F.col("split") == "test")
+    return train.checkpoint(), split.where(F.col("split") == "test")
 
 
 def traversal_forest_fit(spark: SparkSession, root: str, now=None) -> DataFrame:
@@ -57,15 +61,19 @@ def _store(spark: SparkSession, root: str) -> str:
 
 def fingerprint(spark: SparkSession, root: str, now=None) -> str:
     """Identifies the labelled rows of a clock and tables folder, whatever their order."""
-    row = traversal.traversal_labelled_set(spark, root, now).agg(
-        F.count(F.lit(1)), F.bit_xor(F.xxhash64("doc_id", "label", "url_path"))).first()
+    return _fingerprint(traversal.traversal_labelled_set(spark, root, now))
+
+
+def _fingerprint(labelled: DataFrame) -> str:
+    row = labelled.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("doc_id", "label", "url_path"))).first()
     return f"{row[0]}:{row[1]}"
 
 
-def train_and_save(spark: SparkSession, root: str, now=None, seed: int = SEED, trials: int = rf.TRIALS) -> str:
+def train_and_save(spark: SparkSession, root: str, now=None, seed: int = SEED, trials: int = rf.TRIALS,
+                   frames: tuple[DataFrame, DataFrame] | None = None) -> str:
     """Search, refit the best setting on all training rows, and save it as a new version."""
     now = resolve_now(spark, now)
-    train, _ = training_frames(spark, root, now, seed)
+    train, test = frames or training_frames(spark, root, now, seed)
     results = rf.search(train, trials=trials, seed=seed)
     best_id, best, _ = rf.best_trial(results)
     model = rf.fit(train, best, seed)
@@ -76,7 +84,8 @@ def train_and_save(spark: SparkSession, root: str, now=None, seed: int = SEED, t
             for t, p, acc in results]
     spark.createDataFrame(rows, TRIAL_SCHEMA).coalesce(1).write.parquet(f"{store}/{version}/trials")
     # Written last: a version that lacks its row here was never finished.
-    run = [(version, fingerprint(spark, root, now))]
+    labelled = train.select("doc_id", "label", "url_path").unionByName(test.select("doc_id", "label", "url_path"))
+    run = [(version, _fingerprint(labelled))]
     spark.createDataFrame(run, RUN_SCHEMA).coalesce(1).write.mode("append").parquet(f"{store}/runs")
     return f"{store}/{version}"
 
@@ -120,7 +129,10 @@ def traversal_forest_search(spark: SparkSession, root: str, now=None) -> DataFra
 
 def held_out_predictions(spark: SparkSession, root: str, path: str, now=None) -> DataFrame:
     """The saved model's verdicts on the test rows of this clock."""
-    _, test = training_frames(spark, root, now)
+    return _predictions(path, training_frames(spark, root, now)[1])
+
+
+def _predictions(path: str, test: DataFrame) -> DataFrame:
     return rf.predict(load_model(path), test).select(*PREDICTION_COLUMNS)
 
 
@@ -132,8 +144,9 @@ def train_traversal_model(spark: SparkSession, root: str, now=None, trials: int
     counts.
     """
     now = resolve_now(spark, now)
-    path = train_and_save(spark, root, now, trials=trials)
-    predictions = held_out_predictions(spark, root, path, now).checkpoint()
+    frames = training_frames(spark, root, now)
+    path = train_and_save(spark, root, now, trials=trials, frames=frames)
+    predictions = _predictions(path, frames[1]).checkpoint()
     attacks, _, benign = traversal.labelled_parts(read_table(spark, root, "waf_events"), now)
     cells = confusion_cells(predictions)
     reports = {
@@ -143,7 +156,7 @@ def train_traversal_model(spark: SparkSession, root: str, now=None, trials: int
         "confusion_matrix": cells,
         "classification_report": classification_report(cells),
         "feature_importance": importance_table(spark, path),
-        "shapley_summary": shapley_summary(explain(spark, root, path, now)),
+        "shapley_summary": shapley_summary(explain(path, frames)),
         "row_counts": traversal.traversal_run_counts(spark, root, now),
     }
     folder = report_dir(spark, root, "train_traversal_model")
@@ -166,13 +179,18 @@ def forest_feature_importance(spark: SparkSession, root: str, now=None) -> DataF
 
 
 def forest_shapley_values(spark: SparkSession, root: str, now=None, seed: int = SEED) -> DataFrame:
-    """Exact Shapley values of the attack probability per distinct test vector and feature."""
-    return explain(spark, root, matching_run(spark, root, now), now, seed)
+    """Exact Shapley values of the attack probability per distinct test vector and feature.
+
+    Their mean absolute value per feature is filed as a report.
+    """
+    values = explain(matching_run(spark, root, now), training_frames(spark, root, now, seed), seed).checkpoint()
+    write_csv(shapley_summary(values), f"{report_dir(spark, root, 'forest_shapley_values')}/shapley_summary")
+    return values
 
 
-def explain(spark: SparkSession, root: str, path: str, now=None, seed: int = SEED) -> DataFrame:
-    model = load_model(path)
-    train, test = training_frames(spark, root, now, seed)
+def explain(path: str, frames: tuple[DataFrame, DataFrame], seed: int = SEED) -> DataFrame:
+    """Shapley values of a saved forest for the distinct test vectors of ``training_frames``."""
+    model, (train, test) = load_model(path), frames
     # At most BACKGROUND_ROWS rows reach the driver: a bounded sample chosen by the seed.
     background = [tuple(r) for r in first_k_by_hash(train, F.col("doc_id"), BACKGROUND_ROWS, seed)
                   .select(*FEATURES).collect()]

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsentry.functions.timewin import between_half_open
-from logsentry.session import dataset_dir, path_exists, use_utc
+from logsentry.session import dataset_dir, path_exists, report_dir, use_utc
 from logsentry.sources.waf import FLAT_COLUMNS, flat_logs, read_table
 
 RAW_BODY_SCHEMA = (
@@ -33,7 +33,10 @@ RAW_BODY_SCHEMA = (
     "response struct<status_code variant, bytes variant>>, "
     "waf struct<log_type string, attack_description string, response_timetaken variant, server_time variant>"
 )
-ISO_TIME_RE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$"
+# Date, time, fraction, and the offset's sign, hours and minutes; seconds and the offset's minutes may be absent.
+ISO_TIME_RE = r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2})(:\d{2}(?:[.,]\d{1,9})?)?(?:[Zz]|([+-])(\d{2}):?(\d{2})?)$"
+# Milliseconds of the years 1 to 9999; other numbers are no event times.
+EPOCH_MILLIS = (-62_135_596_800_000, 253_402_300_799_999)
 INGEST_COLUMNS = [
     "doc_id", "ts", "client_ip", "country", "host_names", "url_path", "url_query", "method", "referrer",
     "request_bytes", "status_code", "response_bytes", "user_agent", "log_type", "attack_description",
@@ -56,8 +59,12 @@ def event_time(v: Column) -> Column:
     kind = _kind(v)
     text = F.try_variant_get(v, "$", "string")
     millis = F.try_variant_get(v, "$", "double")
-    from_text = F.when(text.rlike(ISO_TIME_RE), F.try_to_timestamp(text))
-    from_number = F.timestamp_micros(F.round(millis * 1000).cast("bigint"))
+    part = [F.regexp_extract(text, ISO_TIME_RE, i) for i in range(6)]
+    second = F.when(part[2] == "", ":00").otherwise(F.replace(part[2], F.lit(","), F.lit(".")))
+    offset = F.when(part[3] == "", "Z").otherwise(F.concat(part[3], part[4], F.lit(":"), F.rpad(part[5], 2, "0")))
+    from_text = F.when(text.rlike(ISO_TIME_RE), F.try_to_timestamp(F.concat(part[1], second, offset)))
+    # A conversion outside these bounds would end the job.
+    from_number = F.timestamp_micros(F.when(millis.between(*EPOCH_MILLIS), F.round(millis * 1000)).cast("bigint"))
     return F.when(kind == "STRING", from_text).when(kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE",
                                                               "FLOAT") | kind.startswith("DECIMAL"), from_number)
 
@@ -104,9 +111,15 @@ def split_raw_docs(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows, rejects
 
 
-def ingest_raw_docs(spark: SparkSession, root: str) -> DataFrame:
+def ingest_raw_docs(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Load the raw documents into a flat table at ``target``, a new one by default, and return its rows.
+
+    Documents that cannot be loaded go to a table of the same name with ``-rejects`` added.
+    """
     use_utc(spark)
-    return split_raw_docs(read_table(spark, root, "raw_docs"))[0]
+    target = target or report_dir(spark, root, "ingest_raw_docs")
+    load_raw_docs(spark, read_table(spark, root, "raw_docs"), target, f"{target}-rejects")
+    return spark.read.parquet(target).select(*INGEST_COLUMNS)
 
 
 def raw_doc_rejects(spark: SparkSession, root: str) -> DataFrame:

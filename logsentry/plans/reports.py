@@ -26,8 +26,8 @@ def _client_count(df: DataFrame):
 
 
 def attack_paths(spark: SparkSession, root: str, now=None) -> DataFrame:
-    """The distinct paths of confirmed traversal attacks."""
-    paths = _kept(traversal.attack_paths(spark, root, now))
+    """The distinct paths of confirmed traversal attacks, in ascending order across the report's files."""
+    paths = _kept(traversal.attack_paths(spark, root, now).orderBy("url_path"))
     write_csv(paths, f"{report_dir(spark, root, 'attack_paths')}/attack_paths")
     return paths
 
