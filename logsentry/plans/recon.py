@@ -25,7 +25,7 @@ from logsentry.operators.profiles import FEATURES, KEY, PROFILE_COLUMNS, client_
 from logsentry.operators.quantiles import flag_above, percentile_by_group
 from logsentry.operators.ranking import top_k, top_k_per_group
 from logsentry.operators.sampling import exact_sample, key_text, seeded_hash, with_folds
-from logsentry.session import dataset_dir, new_version, report_dir, use_utc, work_dir
+from logsentry.session import dataset_dir, new_version, path_exists, report_dir, use_utc, work_dir
 from logsentry.sources.models import Autoencoder, latest_model_summary, load_latest, read_store, save_version, \
     tensors_frame
 from logsentry.sources.sinks import write_csv
@@ -46,6 +46,7 @@ DETECTION_MINUTES = 5
 # Partitions that train side by side and are averaged after each epoch.  The trained model depends
 # on this number, so it is a setting and does not follow the row count.
 TRAINING_PARTITIONS = 4
+THRESHOLD_SCHEMA = "quantile double, profiles bigint, threshold double"
 SCORED_COLUMNS = PROFILE_COLUMNS + ["anomaly_score", "is_anomaly"]
 
 
@@ -204,6 +205,22 @@ def recon_model_drift(spark: SparkSession, root: str) -> DataFrame:
     return means.join(tails, keys).select(*keys, "profiles", "mean_score", "p99_score", "out_of_range")
 
 
+def calibrate(spark: SparkSession, root: str, store: str | None = None, now=None) -> tuple[Autoencoder, float | None]:
+    """The latest model and its threshold: the 99th percentile of its scores on the training day's profiles.
+
+    The threshold is stored with the model's version and computed only once for it.  It is null
+    if the training day has no profiles.
+    """
+    model = load_latest(*read_store(spark, root))
+    path = f"{store or dataset_dir(spark, root, 'recon_thresholds')}/version={model.version}"
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        scored = score_profiles(recon_training_profiles(spark, root, now), model)
+        found = percentile_by_group(scored, [], "anomaly_score", QUANTILE).first()
+        row = [(QUANTILE, found.n if found else 0, found.threshold if found else None)]
+        spark.createDataFrame(row, THRESHOLD_SCHEMA).coalesce(1).write.mode("overwrite").parquet(path)
+    return model, spark.read.schema(THRESHOLD_SCHEMA).parquet(path).first().threshold
+
+
 # ---------------------------------------------------------------- training
 
 def _bucket_key():

@@ -22,6 +22,7 @@ from logsentry.operators.metrics import classification_report, confusion_cells
 from logsentry.operators.ranking import first_per_key
 from logsentry.operators.sampling import stratified_split, with_folds
 from logsentry.session import use_utc
+from logsentry.sources.exports import read_exports
 from logsentry.sources.waf import read_table
 
 ATTACK_LOG_TYPE = "WF"
@@ -66,6 +67,14 @@ def detect_traversal(spark: SparkSession, root: str, now=None) -> DataFrame:
     return traversal_report(events).select(*REPORT_COLUMNS)
 
 
+def detect_traversal_exports(spark: SparkSession, folder: str, quarantine: str, now=None) -> DataFrame:
+    """The same report from daily JSON exports; broken lines are written to the new folder ``quarantine``."""
+    use_utc(spark)
+    rows, broken = read_exports(spark, folder, *detection_range(resolve_now(spark, now)))
+    broken.write.parquet(quarantine)
+    return traversal_report(rows).select(*REPORT_COLUMNS)
+
+
 def signature_matches(events: DataFrame) -> DataFrame:
     """Documents whose path contains a signature match, anywhere in the history."""
     path = F.col("url.path")
