@@ -85,11 +85,23 @@ def train_and_save(spark: SparkSession, root: str, now=None, seed: int = SEED, t
     spark.createDataFrame(rows, TRIAL_SCHEMA).coalesce(1).write.parquet(f"{store}/{version}/trials")
     # Written last: a version that lacks its row here was never finished.
     labelled = train.select("doc_id", "label", "url_path").unionByName(test.select("doc_id", "label", "url_path"))
-    run = [(version, _fingerprint(labelled))]
-    spark.createDataFrame(run, RUN_SCHEMA).coalesce(1).write.mode("append").parquet(f"{store}/runs")
+    list_version(spark, store, version, _fingerprint(labelled))
     return f"{store}/{version}"
 
 
+def list_version(spark: SparkSession, store: str, version: str, labelled_rows: str | None = None) -> None:
+    """Make a completely saved version known to the readers of ``store``."""
+    run = [(version, labelled_rows)]
+    spark.createDataFrame(run, RUN_SCHEMA).coalesce(1).write.mode("append").parquet(f"{store}/runs")
+
+
+def listed_versions(spark: SparkSession, store: str) -> list[str]:
+    """The versions in ``store``, one for each training run, oldest first."""
+    if not path_exists(spark, f"{store}/runs"):
+        return []
+    return sorted(r.version for r in spark.read.schema(RUN_SCHEMA).parquet(f"{store}/runs").distinct().collect())
+
+
 def _newest(spark: SparkSession, root: str, labelled_rows: str | None = None) -> str | None:
     store = _store(spark, root)
     if not path_exists(spark, f"{store}/runs"):
