@@ -5,8 +5,8 @@
 1. a ``percentile_approx`` sketch per group brackets the target ranks
    (its rank error is at most n / accuracy);
 2. one pass counts, per group, the values below the bracket and those inside;
-3. only values inside the bracket are ranked, and the two order statistics
-   around rank ``q (n - 1)`` are interpolated.
+3. only the distinct values inside the bracket are ranked, by their counts, and the
+   two order statistics around rank ``q (n - 1)`` are interpolated.
 
 Groups too small for the sketch bound to hold, or where the check of step 2
 fails, use the whole group as the bracket, so the result is always exact.
@@ -62,14 +62,19 @@ def percentile_by_group(df: DataFrame, keys: list[str], value: str, q: float = 0
     )
     tagged = vals.join(stats, keys)
     inside = tagged.where(in_bracket(F.col("__lo"), F.col("__hi")))
-    order = Window.partitionBy(*keys).orderBy("__v")
-    ranked = inside.withColumn("__rank", F.col("__below") + F.row_number().over(order) - 1)
-    picked = ranked.where((F.col("__rank") == F.col("__rl")) | (F.col("__rank") == F.col("__rh")))
-    result = picked.groupBy(*keys).agg(
-        F.first("n").alias("n"), F.first("__r").alias("__r"), F.first("__rl").alias("__rl"),
-        F.max(F.when(F.col("__rank") == F.col("__rl"), F.col("__v"))).alias("__sl"),
-        F.max(F.when(F.col("__rank") == F.col("__rh"), F.col("__v"))).alias("__sh"),
-    )
+    # Equal values are counted first, so that many ties make one row.  It covers the ranks from __from to before __to.
+    held = inside.groupBy(*keys, "__v").agg(F.count(F.lit(1)).alias("__copies"), *[
+        F.first(c).alias(c) for c in ("n", "__r", "__rl", "__rh", "__below")])
+    order = Window.partitionBy(*keys).orderBy("__v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = held.withColumn("__to", F.col("__below") + F.sum("__copies").over(order))
+    ranked = ranked.withColumn("__from", F.col("__to") - F.col("__copies"))
+
+    def holds(rank):
+        return (F.col("__from") <= F.col(rank)) & (F.col(rank) < F.col("__to"))
+
+    result = ranked.where(holds("__rl") | holds("__rh")).groupBy(*keys).agg(
+        *[F.first(c).alias(c) for c in ("n", "__r", "__rl")],
+        F.max(F.when(holds("__rl"), F.col("__v"))).alias("__sl"), F.max(F.when(holds("__rh"), F.col("__v"))).alias("__sh"))
     return result.select(
         *keys, "n",
         (F.col("__sl") + (F.col("__r") - F.col("__rl")) * (F.col("__sh") - F.col("__sl"))).alias(out),

@@ -323,9 +323,20 @@ def run_search(data: TrainingData, seed: int = SEED) -> SearchResult:
     return SearchResult(results, best, refit)
 
 
-def autoencoder_search(spark: SparkSession, root: str, now=None) -> DataFrame:
+def save_best(spark: SparkSession, data: TrainingData, result: SearchResult, now, store: str) -> Autoencoder:
+    """Save the winner of a search, trained on the whole sample, with its setting as a new version."""
+    version = new_version(spark, store + "/ae_runs.parquet/version={}")
+    model = Autoencoder(version, result.refit.ld, result.refit.lr, result.refit.weights, data.data_min, data.data_max)
+    save_version(spark, store, model, now)
+    return model
+
+
+def autoencoder_search(spark: SparkSession, root: str, now=None, store: str | None = None) -> DataFrame:
+    """Every trial of the search with its held-out error; the best one's model is saved as a new version."""
+    now = resolve_now(spark, now)
     data = prepare_training(recon_training_sample(spark, root, now))
     result = run_search(data)
+    save_best(spark, data, result, now, store or dataset_dir(spark, root, "recon_models"))
     rows = [(t, ld, lr, err, t == result.best_trial) for t, ld, lr, err in result.trials]
     return spark.createDataFrame(rows, "trial int, ld int, lr double, mean_val_error double, is_best boolean")
 
@@ -342,11 +353,7 @@ def train_recon(spark: SparkSession, root: str, now=None, store: str | None = No
     now = resolve_now(spark, now)
     data = prepare_training(recon_training_sample(spark, root, now))
     result = run_search(data)
-    store = store or dataset_dir(spark, root, "recon_models")
-    version = new_version(spark, store + "/ae_runs.parquet/version={}")
-    model = Autoencoder(version, result.refit.ld, result.refit.lr, result.refit.weights,
-                        data.data_min, data.data_max)
-    save_version(spark, store, model, now)
+    model = save_best(spark, data, result, now, store or dataset_dir(spark, root, "recon_models"))
     scored = ae.with_anomaly_score(data.frame.select(*PROFILE_COLUMNS), model.weights, model.data_min,
                                    model.data_max)
     flagged = flag_above(scored, [], "anomaly_score", QUANTILE)

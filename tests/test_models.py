@@ -54,6 +54,12 @@ def test_recon_scores_match_a_numpy_pass(spark, root_mid):
     assert [r.is_anomaly for r in rows] == list(scores > np.percentile(scores, 99))
 
 
+def test_search_saves_its_best_model(spark, root_mid, tmp_path):
+    (best,) = recon.autoencoder_search(spark, root_mid, store=str(tmp_path)).where("is_best").collect()
+    saved = load_latest(*read_store(spark, str(tmp_path)))
+    assert (saved.ld, saved.lr) == (best.ld, best.lr)
+
+
 def test_alert_causes_add_up_to_the_score(spark, root_small):
     causes = recon.recon_alert_causes(spark, root_small).groupBy(*KEY).agg(
         F.count(F.lit(1)).alias("n"), F.sum("share").alias("total"), F.min("share").alias("least")).collect()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from logsentry.operators.metrics import classification_report, confusion_cells
@@ -34,6 +35,17 @@ def test_global_percentile(spark):
     assert abs(row.threshold - 99.01) < 1e-9 and row.n == 100
 
 
+def test_percentile_with_many_ties(spark):
+    # Each fourth value is 7, the others run from 0 to 14; group b is one value only.
+    df = spark.range(120_000).select(F.when(F.col("id") % 4 == 0, 7).otherwise(F.col("id") % 15).cast("double").alias("v"),
+                                     F.when(F.col("id") < 100_000, "a").otherwise("b").alias("g"))
+    df = df.withColumn("v", F.when(F.col("g") == "b", 3.0).otherwise(F.col("v")))
+    a = [7 if i % 4 == 0 else i % 15 for i in range(100_000)]
+    for q in (0.0, 0.3, 0.5, 0.9321, 1.0):
+        got = {r.g: (r.n, r.threshold) for r in percentile_by_group(df, ["g"], "v", q).collect()}
+        assert got == {"a": (100_000, pytest.approx(np.percentile(a, 100 * q))), "b": (20_000, 3.0)}
+
+
 def test_stratified_split_is_exact_and_stable(spark):
     rows = [(f"d{i}", i % 3 == 0 and 1 or 0) for i in range(1000)] + [("odd-id-ü", 1), ("", 0)]
     df = spark.createDataFrame(rows, "doc_id string, label int")
