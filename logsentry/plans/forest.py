@@ -14,7 +14,6 @@ latest version.  A job that finds no version to use trains one.
 
 from __future__ import annotations
 
-from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,9 +73,10 @@ def train_and_save(spark: SparkSession, root: str, now=None, seed: int = SEED, t
     """Search, refit the best setting on all training rows, and save it as a new version."""
     now = resolve_now(spark, now)
     train, test = frames or training_frames(spark, root, now, seed)
-    results = rf.search(train, trials=trials, seed=seed)
+    counts = rf.count_training_rows(train)
+    results = rf.search_counts(spark, counts, trials=trials, seed=seed)
     best_id, best, _ = rf.best_trial(results)
-    model = rf.fit(train, best, seed)
+    model = rf.fit_counts(spark, counts, best, seed)
     store = _store(spark, root)
     version = new_version(spark, store + "/{}")
     model.save(f"{store}/{version}/model")
@@ -123,8 +123,8 @@ def matching_run(spark: SparkSession, root: str, now=None) -> str:
     return _newest(spark, root, fingerprint(spark, root, now)) or train_and_save(spark, root, now)
 
 
-def load_model(path: str) -> RandomForestClassificationModel:
-    return RandomForestClassificationModel.load(f"{path}/model")
+def load_model(path: str) -> rf.Forest:
+    return rf.Forest.load(SparkSession.active(), f"{path}/model")
 
 
 def forest_trial_history(spark: SparkSession, root: str, now=None) -> DataFrame:

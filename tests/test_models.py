@@ -103,3 +103,21 @@ def test_shapley_values_sum_to_the_prediction(spark):
     sums = values.groupBy(*URL_FEATURES).agg((F.sum("phi") + F.first("base")).alias("total"))
     got = rf.predict(model, sums.withColumn("label", F.lit(0))).collect()
     assert len(got) == 6 and all(r.total == pytest.approx(r.probability) for r in got)
+
+
+def test_forest_trains_on_counts_that_do_not_grow_with_the_rows(spark):
+    # Made-up rows: 12 feature vectors, repeated; the label follows the first feature but for every tenth row.
+    def rows(n):
+        vector = [(F.col("id") % 12 + 1).alias(URL_FEATURES[0]), *[(F.col("id") % (k + 2) % 2).alias(f) for k, f in enumerate(URL_FEATURES[1:])]]
+        noisy = (F.col("id") % 12 > 5) != (F.floor(F.col("id") / 12) % 10 == 0)
+        return spark.range(n).select(F.col("id").cast("string").alias("doc_id"), *[c.cast("int") for c in vector],
+                                     noisy.cast("int").alias("label"), (F.floor(F.col("id") / 120) % 3).cast("int").alias("fold"))
+
+    few, many = (rf.count_training_rows(rows(n)) for n in (7_200, 144_000))
+    assert few.bins.shape == many.bins.shape and many.counts.sum() == 144_000 and (many.counts == 20 * few.counts).all()
+    results = rf.search(rows(7_200), trials=2)
+    assert [r[2] for r in results] == pytest.approx([0.9, 0.9])
+    model = rf.fit(rows(7_200).repartition(7), rf.ForestParams(num_trees=50))
+    judged = {r[URL_FEATURES[0]]: r.prediction for r in rf.predict(model, rows(12)).collect()}
+    assert judged == {v: int(v > 6) for v in range(1, 13)}
+    assert sum(v for _, v in rf.importances(model)) == pytest.approx(1)
