@@ -30,12 +30,20 @@ def alert_revisions(logs: DataFrame, domains: DataFrame, model: Autoencoder, wai
     touched = late.select(F.col("window_start").alias("__window")).distinct()
     logs = logs.withColumn("__window", window).join(touched, "__window", "left_semi")
 
-    def judge(known: DataFrame, name: str) -> DataFrame:
+    def scores(known: DataFrame) -> DataFrame:
         profiles = fill_missing_metrics(client_profiles(known, domains=domains)).select(*PROFILE_COLUMNS)
-        flagged = flag_above(score_profiles(profiles, model), ["window_start"], "anomaly_score", QUANTILE)
+        return score_profiles(profiles, model).select(*KEY, "anomaly_score")
+
+    def judge(scored: DataFrame, name: str) -> DataFrame:
+        flagged = flag_above(scored, ["window_start"], "anomaly_score", QUANTILE)
         return flagged.select(*KEY, F.col("anomaly_score").alias(f"{name}_score"), F.col("is_anomaly").alias(name))
 
-    both = judge(logs, "final").join(judge(logs.where(F.col("ingest_ts") <= judged_at), "early"), KEY, "left")
+    final = scores(logs)
+    # A bucket without late documents has the same score in both judgements, so only the others are profiled again.
+    clients = late.select("client_ip", F.col("window_start").alias("__window")).distinct()
+    known = logs.where(F.col("ingest_ts") <= judged_at).join(clients, ["client_ip", "__window"], "left_semi")
+    again = scores(known).join(late, KEY, "left_semi")
+    both = judge(final, "final").join(judge(final.join(late, KEY, "left_anti").unionByName(again), "early"), KEY, "left")
     early = F.coalesce("early", F.lit(False))
     changed = both.where(F.col("final") != early).join(late, KEY, "left")
     return changed.select(*KEY, F.when(F.col("final"), "added").otherwise("withdrawn").alias("change"), "early_score",
