@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from logsentry.operators.alerts import deliver
-from logsentry.operators.profiles import KEY, client_profiles
+from logsentry.operators.profiles import KEY, NUMBERS, client_profiles
 from logsentry.operators.quantiles import percentile_by_group
 from logsentry.plans import profiles, recon, reports, traversal, vps
 from logsentry.plans.ingest import merge_by_doc_id
@@ -93,6 +93,20 @@ def test_estimated_profiles_stay_near_the_exact_ones(spark, root_small):
             assert abs(r[name] - count) <= 0.1 * count + 1 and (r[name] == 0) == (count == 0)
 
 
+def test_estimates_hold_no_whole_sketch_per_bucket_and_fit_large_buckets(spark):
+    # Made-up requests of one client, up to the sizes where the estimate's formula changes.
+    requests = spark.range(60000).selectExpr(
+        "string(id) as doc_id", "array('a.example') as host_names", "timestamp'2026-03-01' as ts", "string(null) as method",
+        "string(id % 400) as user_agent", "concat('/p', id) as url_path", "explode(array(1, 300, 20480, 60000)) as size", "id",
+        *[f"1L as {name}" for name in NUMBERS]).where("id < size").withColumn("client_ip", F.col("size").cast("string"))
+    estimated = client_profiles(requests, approx=True)
+    assert "approx_count_distinct" not in estimated._jdf.queryExecution().optimizedPlan().toString()
+    for r in estimated.collect():
+        size = int(r.client_ip)
+        assert abs(r.distinct_urls - size) <= 0.1 * size + 1 and r.methods_variety == 0
+        assert abs(r.unique_user_agents - min(size, 400)) <= 0.1 * min(size, 400) + 1
+
+
 def test_profiles_shuffle_numbers_without_texts_and_filter_hosts_first(spark, root_small):
     from logsentry.sources.waf import read_logs
     domains = spark.createDataFrame([("shop.example",)], "domain string")
