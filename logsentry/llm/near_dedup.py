@@ -31,12 +31,12 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logsentry.llm.components import components
 from logsentry.llm.shingles import mix, shingle_sets, slices
-from logsentry.llm.work import row_key, stored, text_of
+from logsentry.llm.work import likely_members, row_key, stored, text_of
 from logsentry.session import ship_package
 
 WIDTH = 5
@@ -81,42 +81,50 @@ def shingle_table(docs: DataFrame, id_column: str, text: str, width: int, keep:
     return rows.mapInArrow(lambda batches: _sets(batches, width, keep), f"id {kind}, class long, n long, vals array<long>")
 
 
+def _across(values: DataFrame, of: str, **about: Column) -> DataFrame:
+    """The rows whose value ``v`` occurs with several ``of``, and what ``about`` says of each value's list.
+
+    The rows are shuffled once, while a join with aggregated lists would shuffle them twice.
+    """
+    about = {"lo": F.min(of), "hi": F.max(of)} | about
+    return values.withColumns({name: one.over(Window.partitionBy("v")) for name, one in about.items()}).where("lo < hi").drop("lo", "hi")
+
+
 def _promising(heads: DataFrame, similarity: float) -> DataFrame:
     """``class, rep``: the classes that share enough of their sketch with others, and a row of each."""
-    values = heads.select("class", "n", F.explode("vals").alias("v"))
-    shared = values.groupBy("v").agg(F.min("class").alias("lo"), F.max("class").alias("hi")).where("lo < hi").select("v")
-    own = values.join(shared, "v").select("v", "class", "n").distinct()
+    # Copies are one class, so that large groups of them do not make long lists.
+    classes = heads.groupBy("class").agg(F.first("n").alias("n"), F.first("vals").alias("vals"))
+    shared = _across(classes.select("class", "n", F.explode("vals").alias("v")), "class")
     least = (similarity - HEAD_SLACK) * F.least("n", F.lit(HEAD))
-    shares = own.groupBy("class", "n").agg(F.count(F.lit(1)).alias("shared"))
-    chosen = shares.where(F.col("shared") >= least).select("class")
+    chosen = shared.groupBy("class", "n").agg(F.count(F.lit(1)).alias("shared")).where(F.col("shared") >= least).select("class")
     return heads.join(chosen, "class", "left_semi").groupBy("class").agg(F.min("id").alias("rep"))
 
 
 def _listed(sets: DataFrame) -> DataFrame:
     """``class, n, v, own``: the retained values that classes share, and how many each class has alone."""
     retained = sets.select("class", "n", F.explode(F.slice("vals", 1, SKETCH)).alias("v"))
-    shared = retained.groupBy("v").agg(F.min("class").alias("lo"), F.max("class").alias("hi")).where("lo < hi").select("v")
-    listed = stored(retained.join(shared, "v"), "shared-values")
+    listed = stored(_across(retained, "class"), "shared-values")
     own = listed.groupBy("class").agg((F.least(F.first("n"), F.lit(SKETCH)) - F.count(F.lit(1))).alias("own"))
     return listed.join(own, "class")
 
 
-def _candidates(values: DataFrame, seed: int, short: int) -> DataFrame:
-    """Pairs ``a < b`` of classes with different roots that stand in one inverted list."""
+def _candidates(values: DataFrame, seed: int, short: int, percent: int) -> DataFrame:
+    """Pairs ``a < b`` of classes with different roots that stand in one inverted list and whose sizes allow the similarity."""
     # One pivot is the class with the fewest values of its own, from which others tend to derive.
     # The rest are arbitrary: exclusive-or with a constant shuffles the order of the classes.
     keys = mix(np.arange(seed * PIVOTS + 1, seed * PIVOTS + PIVOTS + 1, dtype=np.uint64)).view(np.int64)
     orders = [F.col("class").bitwiseXOR(F.lit(int(key))) for key in keys]
-    hub = F.min(F.struct("own", orders[0].alias("order"), "class", "root")).alias("hub")
-    firsts = [F.min(F.struct(order.alias("order"), "class", "root")).alias(f"p{i}") for i, order in enumerate(orders)]
-    lists = values.groupBy("v").agg(F.count(F.lit(1)).alias("size"), F.min("root").alias("lo"), F.max("root").alias("hi"), hub, *firsts)
-    pivots = F.array_distinct(F.array(*[F.struct(f"{p}.class", f"{p}.root") for p in ("hub", *(f"p{i}" for i in range(PIVOTS)))]))
-    member = values.join(lists.where("lo < hi").select("v", "size", pivots.alias("others")), "v")
-    starred = member.where(F.col("size") > short).select("class", "root", "others")
-    brief = member.where(F.col("size") <= short).groupBy("v").agg(F.collect_list(F.struct("class", "root")).alias("others"))
-    brief = brief.select(F.explode("others").alias("one"), "others").select("one.*", "others")
-    apart = F.filter("others", lambda other: other["root"] != F.col("root"))
-    pairs = starred.unionByName(brief).select("class", F.explode(apart).alias("other"))
+    one = ["class", "root", "n"]
+    firsts = {"hub": F.min(F.struct("own", orders[0].alias("order"), *one))}
+    firsts |= {f"p{i}": F.min(F.struct(order.alias("order"), *one)) for i, order in enumerate(orders)}
+    pivots = F.array_distinct(F.array(*[F.struct(*[f"{first}.{name}" for name in one]) for first in firsts]))
+    ranked = values.withColumn("nth", F.row_number().over(Window.partitionBy("v").orderBy("class")))
+    brief = F.collect_list(F.when(F.col("nth") <= short, F.struct(*one)))  # all members of a short list
+    member = _across(ranked, "root", size=F.count(F.lit(1)), brief=brief, **firsts)
+    member = member.select(*one, F.when(F.col("size") <= short, F.col("brief")).otherwise(pivots).alias("others"))
+    apart = F.filter("others", lambda other: (other["root"] != F.col("root")) & (
+        100 * F.least(other["n"], "n") >= percent * F.greatest(other["n"], "n")))
+    pairs = member.select("class", F.explode(apart).alias("other"))
     return pairs.select(F.least("class", "other.class").alias("a"), F.greatest("class", "other.class").alias("b")).distinct()
 
 
@@ -129,15 +137,13 @@ def _remaining(values: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     also share one when each leaves out the rest of its values but for the allowed difference.
     """
     bounds = [F.min("root").alias("lo"), F.max("root").alias("hi")]
-    crossing = values.groupBy("v").agg(*bounds).where("lo < hi").select("v")
     size = F.least("n", F.lit(SKETCH))
     least = F.when(F.col("n") <= SKETCH, percent / 100).otherwise(percent / 100 - SAMPLE_SLACK) * size
-    open_classes = values.join(crossing, "v").groupBy("class", "root", "n").agg(F.count(F.lit(1)).alias("shared")).where(F.col("shared") >= least)
+    open_classes = _across(values, "root").groupBy("class", "root", "n").agg(F.count(F.lit(1)).alias("shared")).where(F.col("shared") >= least)
     open_classes = stored(open_classes.select("class", "root"), "open-classes")
 
     every = sets.join(open_classes, "class").select("class", "root", "n", F.explode("vals").alias("v"))
-    lists = every.groupBy("v").agg(F.count(F.lit(1)).alias("length"), *bounds).where("lo < hi").select("v", "length")
-    listed = every.join(lists, "v").groupBy("class", "root", "n").agg(F.sort_array(F.collect_list(F.struct("length", "v"))).alias("all"))
+    listed = _across(every, "root", length=F.count(F.lit(1))).groupBy("class", "root", "n").agg(F.sort_array(F.collect_list(F.struct("length", "v"))).alias("all"))
     # Values inside one component come first in the order, and pairs with other components cannot share them.
     # They also bound the size of a partner: both sets' crossing values must hold what the two share.
     inner = F.col("n") - F.size("all")
@@ -193,8 +199,7 @@ def _verdicts(docs: DataFrame, id_column: str, text: str, width: int, similarity
     heads = stored(shingle_table(docs, "row", "text", width, HEAD), "sketch-heads")
     chosen = stored(_promising(heads, similarity_percent / 100), "promising")
 
-    reps = chosen.select("rep").hint("shuffle_hash")
-    texts = docs.join(reps, docs["row"] == reps["rep"]).select("row", "text")
+    texts = likely_members(docs, F.xxhash64("row"), chosen.select(F.xxhash64("rep").alias("key")))
     sets = shingle_table(texts, "row", "text", width).select("class", "n", "vals").dropDuplicates(["class"])
     sets = stored(sets.join(chosen.select("class"), "class", "left_semi"), "shingle-sets")
     values = stored(_listed(sets), "retained-values")
@@ -207,7 +212,7 @@ def _verdicts(docs: DataFrame, id_column: str, text: str, width: int, similarity
         if short is None:
             new = _links(_remaining(rooted, sets, similarity_percent), sets, similarity_percent, SKETCH, SAMPLE_SLACK)
         else:
-            new = _links(_candidates(rooted, search, short), sets, similarity_percent)
+            new = _links(_candidates(rooted, search, short, similarity_percent), sets, similarity_percent)
         new = stored(new, "near-links")
         if not new.isEmpty():
             links = links.unionByName(new)

@@ -6,10 +6,12 @@ import random
 import re
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
 from logsentry.llm import contamination, exact_dedup, near_dedup, sharding, token_counts
 from logsentry.llm.components import components
 from logsentry.llm.jobs import BYTE_BPE, tokenizer_file
-from logsentry.llm.work import new_folder
+from logsentry.llm.work import likely_members, new_folder
 
 SCHEMA = "doc_id long, text string, key string, n int, bucket long"
 
@@ -94,6 +96,16 @@ def test_near_duplicates_that_share_only_long_lists(spark):
     assert got == dict(enumerate(root))
 
 
+def test_members_are_found_without_a_shuffle(spark):
+    rows = spark.range(0, 20000, 1, 7)
+    keys = spark.range(0, 20000, 40).select(F.xxhash64("id").alias("key"))
+    found = likely_members(rows, F.xxhash64("id"), keys)
+    ids = {r.id for r in found.collect()}
+    assert ids >= set(range(0, 20000, 40)) and len(ids) < 1500 and found.columns == ["id"]
+    assert found.rdd.getNumPartitions() == 7
+    assert likely_members(rows, F.xxhash64("id"), keys.limit(0)).count() == 0
+
+
 def test_benchmark_passages(spark):
     rng = random.Random(6)
     items = [prose(rng, n) for n in (5, 15, 40, 60)] + ["too short", None]
